@@ -27,7 +27,7 @@ def trimmed(col: Column) -> Column:
 
 def parse_double(col: Column) -> Column:
     """Text to double: white space stripped; empty, non-numeric and NaN text give NULL."""
-    return clean_double(F.try_cast(trimmed(col), "double"))
+    return clean_double(trimmed(col).try_cast("double"))
 
 
 def strip_probe_suffix(col: Column) -> Column:
