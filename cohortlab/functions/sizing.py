@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # A side is broadcast only after a count shows it has at most this many rows.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when a count proves it small; otherwise leave the choice to Spark.
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                       bound: int | None = None) -> DataFrame:
+    """Broadcast ``df`` when its row count is proven at most ``limit``.
 
-    The count is one cheap job over a table that is already reduced (genes,
-    samples, terms); above the limit the join stays a shuffle join, which AQE
-    may still turn into a broadcast or split when skewed.
+    ``bound`` is an upper bound the caller already knows (for example the
+    row count of the reference table a gene list comes from); without one, a
+    count of the reduced table decides. Above the limit the join stays a
+    shuffle join, which AQE may still turn into a broadcast or split when
+    skewed.
     """
-    if df.limit(limit + 1).count() <= limit:
+    if bound is None:
+        bound = df.limit(limit + 1).count()
+    if bound <= limit:
         return F.broadcast(df)
     return df
 
@@ -44,6 +49,3 @@ def exact_rank(df: DataFrame, partition_cols: list[str], order_col: str, tie_col
         .drop("_bucket", "_offset")
     )
 
-
-def null_safe_join_key(cols: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in cols])

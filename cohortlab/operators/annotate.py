@@ -29,7 +29,7 @@ def annotate_probes(values: DataFrame, annotation: DataFrame, cohort: str = CASE
     The annotation is one row per probe (bounded by the platform), so it is
     broadcast after a size check and the cell table is never shuffled here.
     """
-    symbols = broadcast_if_small(first_symbol(annotation))
+    symbols = broadcast_if_small(first_symbol(annotation), bound=annotation.count())
     cells = values.where(F.col("cohort") == F.lit(cohort))
     return cells.join(symbols, "probe_id", "inner").select(*CELL_COLUMNS)
 
@@ -37,7 +37,7 @@ def annotate_probes(values: DataFrame, annotation: DataFrame, cohort: str = CASE
 def map_ensembl_ids(values: DataFrame, id_map: DataFrame, cohort: str = CONTROL) -> DataFrame:
     """Control-platform cells with the symbol of their Ensembl id; every row kept."""
     lookup = broadcast_if_small(
-        id_map.select(F.col("ensembl_id"), F.col("symbol").alias("gene")))
+        id_map.select(F.col("ensembl_id"), F.col("symbol").alias("gene")), bound=id_map.count())
     cells = values.where(F.col("cohort") == F.lit(cohort)).withColumn(
         "ensembl_id", strip_expr(F.col("probe_id")))
     return cells.join(lookup, "ensembl_id", "left").select(*CELL_COLUMNS)

@@ -89,38 +89,40 @@ def _block_candidates(k: int):
 def knn_impute(matrix: DataFrame, k: int = N_NEIGHBORS, keep_empty_samples: bool = False,
                block_cells: int = BLOCK_CELLS) -> DataFrame:
     """Fill NULL cells of (cohort, gene, sample_id, sample_ord, value) from the k nearest genes."""
+    # One small job: per cohort its samples, genes and incomplete genes.
+    stats = matrix.groupBy("cohort").agg(
+        F.count_distinct("sample_id").alias("m"),
+        F.count_distinct("gene").alias("n_genes"),
+        F.count_distinct(F.when(F.col("value").isNull(), F.col("gene"))).alias("n_inc"),
+    ).collect()
+    if not stats:
+        return matrix
+    m_rows = {r["cohort"]: r["m"] for r in stats}
+    n_genes = {r["cohort"]: r["n_genes"] for r in stats}
+    n_inc = {r["cohort"]: r["n_inc"] for r in stats if r["n_inc"] > 0}
+    n_samples = sum(m_rows.values())
+    if not n_inc:
+        return matrix if keep_empty_samples else _drop_empty(matrix, n_samples)
+    block = int(max(16, min(4096, block_cells // max(1, max(m_rows.values())))))
+
     samples = matrix.groupBy("cohort", "sample_id").agg(F.min("sample_ord").alias("sample_ord"))
     indexed = exact_rank(samples.withColumn("_h", seeded_hash(0, F.col("sample_id"))),
                          ["cohort"], "_h", "sample_id", "_r").select(
         "cohort", "sample_id", (F.col("_r") - 1).alias("j"))
-    m_per = samples.groupBy("cohort").agg(F.count(F.lit(1)).alias("m"))
-    m_rows = {r["cohort"]: r["m"] for r in m_per.collect()}
-    if not m_rows:
-        return matrix
-    m_max = max(m_rows.values())
-    block = int(max(16, min(4096, block_cells // max(1, m_max))))
-
-    idx = broadcast_if_small(indexed)
-    cells = matrix.join(idx, ["cohort", "sample_id"])
+    m_col = F.create_map(*[x for c, m in m_rows.items() for x in (F.lit(c), F.lit(m))])
+    cells = matrix.join(broadcast_if_small(indexed, bound=n_samples), ["cohort", "sample_id"])
     genes = (
         cells.groupBy("cohort", "gene")
         .agg(F.map_from_entries(F.collect_list(F.struct("j", "value"))).alias("_m"),
              F.count_if(F.col("value").isNull()).alias("_nulls"))
-        .join(F.broadcast(m_per), "cohort")
+        .withColumn("m", m_col[F.col("cohort")].cast("long"))
         .withColumn("vals", F.transform(
             F.sequence(F.lit(0).cast("long"), F.col("m") - 1),
             lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(float("nan")))))
         .drop("_m")
     )
-    n_genes = {r["cohort"]: r["n"] for r in
-               genes.groupBy("cohort").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_inc = {r["cohort"]: r["n"] for r in
-             genes.where(F.col("_nulls") > 0).groupBy("cohort").agg(F.count(F.lit(1)).alias("n")).collect()}
     nb = F.create_map(*[x for c, n in n_genes.items() for x in (F.lit(c), F.lit(max(1, -(-n // block))))])
-    na = F.create_map(*[x for c, n in n_inc.items() for x in (F.lit(c), F.lit(max(1, -(-n // block))))]) \
-        if n_inc else None
-    if na is None:
-        return matrix if keep_empty_samples else _drop_empty(matrix)
+    na = F.create_map(*[x for c, n in n_inc.items() for x in (F.lit(c), F.lit(max(1, -(-n // block))))])
 
     slot = F.pmod(F.xxhash64("gene"), F.lit(1 << 30))
     role_b = genes.select(
@@ -147,7 +149,7 @@ def knn_impute(matrix: DataFrame, k: int = N_NEIGHBORS, keep_empty_samples: bool
 
     out = (
         cells.join(filled, ["cohort", "gene", "j"], "left")
-        .join(broadcast_if_small(sample_means), ["cohort", "sample_id"], "left")
+        .join(broadcast_if_small(sample_means, bound=n_samples), ["cohort", "sample_id"], "left")
     )
     if not keep_empty_samples:
         out = out.where(F.col("_nvals") > 0)
@@ -155,7 +157,7 @@ def knn_impute(matrix: DataFrame, k: int = N_NEIGHBORS, keep_empty_samples: bool
     return out.select(*[value.alias(c) if c == "value" else F.col(c) for c in matrix.columns])
 
 
-def _drop_empty(matrix: DataFrame) -> DataFrame:
+def _drop_empty(matrix: DataFrame, n_samples: int) -> DataFrame:
     has = matrix.groupBy("cohort", "sample_id").agg(F.count("value").alias("_n")).where(F.col("_n") > 0)
-    return matrix.join(broadcast_if_small(has.select("cohort", "sample_id")), ["cohort", "sample_id"],
-                       "left_semi")
+    return matrix.join(broadcast_if_small(has.select("cohort", "sample_id"), bound=n_samples),
+                       ["cohort", "sample_id"], "left_semi")

@@ -16,7 +16,7 @@ MATRIX_KEY = ["cohort", "gene", "sample_id"]
 GRID_SALTS = 64
 
 
-def cohort_grid(samples: DataFrame, genes: DataFrame) -> DataFrame:
+def cohort_grid(samples: DataFrame, genes: DataFrame, gene_bound: int | None = None) -> DataFrame:
     """Every (cohort, gene, sample) pair of each cohort.
 
     Genes are bounded by the platform, samples grow with the data, so the
@@ -25,7 +25,7 @@ def cohort_grid(samples: DataFrame, genes: DataFrame) -> DataFrame:
     (cohort, salt): samples take a hashed salt and genes are copied once per
     salt, so no task holds a whole cohort.
     """
-    small = broadcast_if_small(genes)
+    small = broadcast_if_small(genes, bound=gene_bound)
     if small is not genes:
         return samples.join(small, "cohort")
     salted_samples = samples.withColumn("_salt", F.pmod(F.hash("sample_id"), F.lit(GRID_SALTS)))
@@ -55,7 +55,9 @@ def collapse_duplicates(values: DataFrame, annotation: DataFrame, id_map: DataFr
     means = mapped.groupBy(*MATRIX_KEY).agg(F.avg("value").alias("value"))
     samples = latest.groupBy("cohort", "sample_id").agg(F.min("sample_ord").alias("sample_ord"))
     genes = means.select("cohort", "gene").distinct()
-    return cohort_grid(samples, genes).join(means, MATRIX_KEY, "left").select(*MATRIX_COLUMNS)
+    # Every gene comes from one reference row, so the lookups bound the gene list.
+    bound = annotation.count() + id_map.count()
+    return cohort_grid(samples, genes, bound).join(means, MATRIX_KEY, "left").select(*MATRIX_COLUMNS)
 
 
 def common_genes(matrix: DataFrame) -> DataFrame:
