@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from cohortlab.functions.columns import seeded_hash
 from cohortlab.functions.sizing import broadcast_if_small, exact_rank
+from cohortlab.session import ship_library
 
 N_NEIGHBORS = 3
 BLOCK_CELLS = 4_000_000
@@ -136,6 +137,7 @@ def knn_impute(matrix: DataFrame, k: int = N_NEIGHBORS, keep_empty_samples: bool
         (slot % na[F.col("cohort")]).alias("a_block"),
         F.lit("A").alias("role"))
     pairs = role_a.unionByName(role_b)
+    ship_library(matrix.sparkSession)
     candidates = pairs.groupBy("cohort", "a_block", "b_block").applyInPandas(
         _block_candidates(k), CANDIDATE_SCHEMA)
 

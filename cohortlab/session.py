@@ -70,3 +70,27 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def data_path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable on executors' Python workers (once per application).
+
+    Jobs whose Python kernels call functions of this package need it on the
+    workers; the package is zipped into a fresh local folder and added with
+    ``addPyFile``, which copies it to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    here = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="cohortlab-lib-")
+    archive = shutil.make_archive(os.path.join(out, "cohortlab"), "zip",
+                                  root_dir=os.path.dirname(here), base_dir=os.path.basename(here))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
