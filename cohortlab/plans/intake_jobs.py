@@ -230,3 +230,20 @@ def sink_run_partitioned(spark: SparkSession, data_dir: str, run_at: dt.datetime
     counts = values.groupBy("cohort").agg(F.count(F.lit(1)).alias("n_rows"))
     written = sinks.write_run_partitioned(counts, out_dir or scratch_path(spark, "runs"), run_at)
     return written.select("cohort", "n_rows", "run_date", "run_id")
+
+
+INGEST_NEW_FILES_SQL = """
+SELECT arrival_id, file_name, series_id, arrived_at,
+       CASE WHEN row_number() OVER (PARTITION BY file_name, checksum ORDER BY arrived_at, arrival_id) = 1
+            THEN 'load' ELSE 'skip' END AS action,
+       row_number() OVER (PARTITION BY file_name ORDER BY arrived_at DESC, arrival_id DESC) = 1 AS latest
+FROM file_arrivals WHERE kind = 'series_matrix'
+"""
+
+
+def ingest_new_files(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load newly landed series-matrix files once into a long table; report each arrival's action."""
+    from cohortlab.streaming.intake import ingest_arrivals
+    return ingest_arrivals(spark, read_table(spark, data_dir, "file_arrivals"),
+                           read_table(spark, data_dir, "series_lines"),
+                           store_dir or scratch_path(spark, "intake"))
