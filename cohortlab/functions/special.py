@@ -31,9 +31,9 @@ def gammaln(x):
 
 
 def trigamma(x: float) -> float:
-    """psi'(x) for x > 0: recurrence up to 6, then the asymptotic series."""
+    """psi'(x) for x > 0: recurrence up to 10, then the asymptotic series."""
     acc = 0.0
-    while x < 6.0:
+    while x < 10.0:
         acc += 1.0 / (x * x)
         x += 1.0
     inv = 1.0 / x
