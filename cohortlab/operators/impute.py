@@ -46,7 +46,7 @@ def _block_candidates(k: int):
         a = pdf[pdf["role"] == "A"]
         b = pdf[pdf["role"] == "B"].sort_values("gene", kind="stable")
         if a.empty or b.empty:
-            return pd.DataFrame({f.name: [] for f in CANDIDATE_SCHEMA.fields})
+            return _empty_candidates()
         cohort = pdf["cohort"].iloc[0]
         m = float(pdf["m"].iloc[0])
         xb = np.vstack(b["vals"].to_numpy())
@@ -80,13 +80,25 @@ def _block_candidates(k: int):
             out_donor.extend(b_names[donors].tolist())
             out_d.extend(d[donors].tolist())
             out_v.extend(xb[donors, samples].tolist())
+        if not out_gene:
+            return _empty_candidates()
         return pd.DataFrame({
-            "cohort": [cohort] * len(out_gene), "gene": out_gene, "j": out_j,
-            "donor": out_donor, "d": out_d, "v": out_v,
+            "cohort": pd.Series([cohort] * len(out_gene), dtype=object),
+            "gene": pd.Series(out_gene, dtype=object), "j": pd.Series(out_j, dtype="int64"),
+            "donor": pd.Series(out_donor, dtype=object), "d": pd.Series(out_d, dtype="float64"),
+            "v": pd.Series(out_v, dtype="float64"),
         })
     return kernel
 
 
+def _empty_candidates() -> pd.DataFrame:
+    return pd.DataFrame({
+        "cohort": pd.Series([], dtype=object), "gene": pd.Series([], dtype=object),
+        "j": pd.Series([], dtype="int64"), "donor": pd.Series([], dtype=object),
+        "d": pd.Series([], dtype="float64"), "v": pd.Series([], dtype="float64"),
+    })
+
+
 def knn_impute(matrix: DataFrame, k: int = N_NEIGHBORS, keep_empty_samples: bool = False,
                block_cells: int = BLOCK_CELLS) -> DataFrame:
     """Fill NULL cells of (cohort, gene, sample_id, sample_ord, value) from the k nearest genes."""
