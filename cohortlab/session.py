@@ -63,9 +63,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage of ``df`` by writing it as a Parquet table in the shared folder.
+
+    The stage is computed once, by one write job, and later stages read it
+    back as a file scan, so column pruning and filter pushdown apply to it.
+    A reliable RDD checkpoint without a cache would compute the stage twice
+    (once to count, once to write) and store rows that cannot be pruned.
+    An executor lost after the write costs nothing: the files are shared.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def data_path(data_dir: str, table: str) -> str:
