@@ -39,7 +39,12 @@ def gene_cells(values: DataFrame, annotation: DataFrame, id_map: DataFrame) -> D
     Case probes map through the platform annotation, control probes through
     the Ensembl lookup; cells whose gene is NULL or empty are dropped.
     """
-    latest = latest_deliveries(values).withColumn("value", clean_double(F.col("value")))
+    # Only the tie-breaking prefix up to ``value`` is kept: columns after it
+    # in the table order can not change which value wins, and dropping them
+    # keeps the delivery shuffle narrow.
+    cols = values.columns
+    upto = cols[:cols.index("value") + 1] + ["loaded_at"]
+    latest = latest_deliveries(values.select(*upto)).withColumn("value", clean_double(F.col("value")))
     mapped = annotate_probes(latest, annotation, CASE).unionByName(
         map_ensembl_ids(latest, id_map, CONTROL))
     return latest, mapped.where(F.col("gene").isNotNull() & (F.col("gene") != ""))

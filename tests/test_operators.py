@@ -220,3 +220,20 @@ def test_splits_and_folds(spark):
     for lab in (0, 1):
         c = [r["count"] for r in sizes if r["label"] == lab]
         assert max(c) - min(c) <= 1
+
+
+def test_permutation_null_matches_brute_force(spark):
+    import hashlib
+    rng = random.Random(11)
+    metric = sorted((rng.gauss(0, 1) for _ in range(30)), reverse=True)
+    ranking = spark.createDataFrame([(f"G{i}", m, i + 1) for i, m in enumerate(metric)],
+                                    "gene string, metric double, rank int")
+    got = {(r["perm"], r["size"]): r["es"] for r in en.permutation_null(ranking, [2, 5, 5], 4, 42).collect()}
+    assert len(got) == 8
+    for perm in range(4):
+        def h(gene):
+            return int(hashlib.md5(f"42:{perm}:{gene}".encode()).hexdigest()[:15], 16)
+        order = sorted((f"G{i}" for i in range(30)), key=lambda g: (h(g), g))
+        for size in (2, 5):
+            ranks = {int(g[1:]) + 1 for g in order[:size]}
+            assert got[(perm, size)] == pytest.approx(_walk(metric, ranks), abs=1e-12)
