@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab import CASE, CONTROL
-from cohortlab.functions.columns import clean_double
+from cohortlab.functions.columns import clean_double, strip_probe_suffix
 from cohortlab.functions.sizing import broadcast_if_small
-from cohortlab.operators.annotate import annotate_probes, map_ensembl_ids
+from cohortlab.operators.annotate import first_symbol
 from cohortlab.operators.intake import latest_deliveries
 
 MATRIX_COLUMNS = ["cohort", "gene", "sample_id", "sample_ord", "value"]
@@ -34,20 +34,34 @@ def cohort_grid(samples: DataFrame, genes: DataFrame, gene_bound: int | None = N
 
 
 def gene_cells(values: DataFrame, annotation: DataFrame, id_map: DataFrame) -> DataFrame:
-    """Latest delivery of each probe cell mapped to its gene, NaN read as NULL.
+    """Latest delivery of every probe cell with its gene, NaN read as NULL.
 
-    Case probes map through the platform annotation, control probes through
-    the Ensembl lookup; cells whose gene is NULL or empty are dropped.
+    Case probes map through the first symbol of the platform annotation,
+    control probes through the Ensembl lookup (``_at`` stripped). Cells
+    whose probe has no usable symbol keep a NULL gene, so the cell still
+    counts for its sample. Both lookups are bounded by the platform and are
+    broadcast after a count; the cell table is scanned and reduced once.
     """
     # Only the tie-breaking prefix up to ``value`` is kept: columns after it
     # in the table order can not change which value wins, and dropping them
     # keeps the delivery shuffle narrow.
     cols = values.columns
     upto = cols[:cols.index("value") + 1] + ["loaded_at"]
-    latest = latest_deliveries(values.select(*upto)).withColumn("value", clean_double(F.col("value")))
-    mapped = annotate_probes(latest, annotation, CASE).unionByName(
-        map_ensembl_ids(latest, id_map, CONTROL))
-    return latest, mapped.where(F.col("gene").isNotNull() & (F.col("gene") != ""))
+    latest = latest_deliveries(values.select(*upto)).select(
+        "probe_id", "cohort", "sample_id", "sample_ord", clean_double(F.col("value")).alias("value"))
+    symbols = broadcast_if_small(
+        first_symbol(annotation).select("probe_id", F.col("gene").alias("_case_gene")),
+        bound=annotation.count())
+    lookup = broadcast_if_small(
+        id_map.select("ensembl_id", F.col("symbol").alias("_control_gene")), bound=id_map.count())
+    mapped = (
+        latest.where(F.col("cohort").isin(CASE, CONTROL))
+        .join(symbols, "probe_id", "left")
+        .join(lookup, strip_probe_suffix(F.col("probe_id")) == F.col("ensembl_id"), "left")
+    )
+    gene = F.when(F.col("cohort") == F.lit(CASE), F.col("_case_gene")).otherwise(F.col("_control_gene"))
+    gene = F.when(gene != "", gene)
+    return mapped.select("cohort", gene.alias("gene"), "sample_id", "sample_ord", "value")
 
 
 def collapse_duplicates(values: DataFrame, annotation: DataFrame, id_map: DataFrame) -> DataFrame:
@@ -55,10 +69,14 @@ def collapse_duplicates(values: DataFrame, annotation: DataFrame, id_map: DataFr
 
     A cell is the mean of the non-NULL values of the sample's probes for the
     gene; it is NULL when there are none or the probe set was not delivered.
+    The per-(sample, gene) means are written once and feed the sample list,
+    the gene list and the cell values, so the delivery table is reduced once.
     """
-    latest, mapped = gene_cells(values, annotation, id_map)
-    means = mapped.groupBy(*MATRIX_KEY).agg(F.avg("value").alias("value"))
-    samples = latest.groupBy("cohort", "sample_id").agg(F.min("sample_ord").alias("sample_ord"))
+    from cohortlab.session import materialize
+    per_gene = materialize(gene_cells(values, annotation, id_map).groupBy("cohort", "sample_id", "gene").agg(
+        F.avg("value").alias("value"), F.min("sample_ord").alias("sample_ord")))
+    samples = per_gene.groupBy("cohort", "sample_id").agg(F.min("sample_ord").alias("sample_ord"))
+    means = per_gene.where(F.col("gene").isNotNull()).select(*MATRIX_KEY, "value")
     genes = means.select("cohort", "gene").distinct()
     # Every gene comes from one reference row, so the lookups bound the gene list.
     bound = annotation.count() + id_map.count()
