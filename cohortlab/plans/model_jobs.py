@@ -17,13 +17,16 @@ def complete_vectors(vecs: DataFrame) -> DataFrame:
     return vecs.where(~F.exists("features", lambda x: x.isNull()))
 
 
-def classifier_vectors(spark: SparkSession, data_dir: str, clip: bool = True) -> DataFrame:
+def classifier_vectors(spark: SparkSession, data_dir: str, clip: bool = True,
+                       prepared: DataFrame | None = None) -> DataFrame:
     """Per-sample vectors for the classifiers: genes z-scored within each cohort.
 
     The forest input is clipped at 0 after z-scoring (both cohorts combined);
-    the neural classifier's input is not.
+    the neural classifier's input is not. ``prepared`` is the prepared
+    matrix when the caller already has it.
     """
-    prepared = prepared_matrix(spark, data_dir)
+    if prepared is None:
+        prepared = prepared_matrix(spark, data_dir)
     z = normalize.zscore_genes(normalize.log2_if_needed(prepared))
     if clip:
         comb = mx.combine_cohorts(z, False).withColumnRenamed("condition", "cohort")
@@ -115,7 +118,8 @@ class NetworkRun:
 
     def __init__(self, spark: SparkSession, data_dir: str, epochs: int = 50, seed: int = 42):
         from cohortlab.operators import mlp
-        vecs = classifier_vectors(spark, data_dir, clip=False)
+        prepared = prepared_matrix(spark, data_dir)
+        vecs = classifier_vectors(spark, data_dir, clip=False, prepared=prepared)
         samples = mx.sample_metadata(vecs.select(
             "sample_id", "sample_ord", F.when(F.col("label") == 1, "AML").otherwise("Healthy").alias("cohort")))
         held = sampling.holdout_last(samples)
@@ -126,7 +130,7 @@ class NetworkRun:
         self.train = materialize(both.where(F.col("split") == "train").drop("split"))
         self.valid = materialize(both.where(F.col("split") == "test").drop("split"))
         self.params, self.history = mlp.fit(self.train, epochs=epochs, seed=seed)
-        self.genes = prepared_matrix(spark, data_dir).select("gene").distinct()
+        self.genes = prepared.select("gene").distinct()
 
     def scores(self) -> DataFrame:
         from cohortlab.operators import mlp
