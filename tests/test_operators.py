@@ -237,3 +237,45 @@ def test_permutation_null_matches_brute_force(spark):
         for size in (2, 5):
             ranks = {int(g[1:]) + 1 for g in order[:size]}
             assert got[(perm, size)] == pytest.approx(_walk(metric, ranks), abs=1e-12)
+
+
+def _significance_brute_force(obs, null):
+    sizes = {s for _, s, _ in null}
+    pm = {s: np.mean([e for _, t, e in null if t == s and e >= 0] or [np.nan]) for s in sizes}
+    nm = {s: np.mean([-e for _, t, e in null if t == s and e < 0] or [np.nan]) for s in sizes}
+    per_size = {s: sum(1 for _, t, _ in obs if t == s) for s in sizes}
+
+    def nes(s, e):
+        return e / pm[s] if e >= 0 else e / nm[s]
+    o = {term: (s, e, nes(s, e)) for term, s, e in obs}
+    nn = [(p, s, nes(s, e), per_size[s]) for p, s, e in null if per_size[s]]
+    perms = sorted({p for p, _, _, _ in nn})
+    out = {}
+    for term, (s, e, v) in o.items():
+        pos = e >= 0
+        same = [x for _, t, x in null if t == s]
+        beyond = (lambda x: x >= v) if pos else (lambda x: x <= v)
+        p_nom = sum(1 for x in same if (x >= e if pos else x <= e)) / sum(1 for x in same if (x >= 0) == pos)
+        side_null = [(x, w) for _, _, x, w in nn if (x >= 0) == pos]
+        side_obs = [x for _, _, x in o.values() if (x >= 0) == pos]
+        null_frac = sum(w for x, w in side_null if beyond(x)) / sum(w for _, w in side_null)
+        obs_frac = sum(1 for x in side_obs if beyond(x)) / len(side_obs)
+        ext = [(max if pos else min)(x for q, _, x, _ in nn if q == p) for p in perms]
+        out[term] = (v, p_nom, min(1.0, null_frac / obs_frac), sum(1 for x in ext if beyond(x)) / len(perms))
+    return out
+
+
+def test_enrichment_significance_matches_brute_force(spark):
+    rng = random.Random(8)
+    # Two-decimal scores so that ties occur.
+    obs = [(f"T{i}", rng.choice([3, 5, 8]), round(rng.uniform(-0.8, 0.8), 2)) for i in range(30)]
+    null = [(p, s, round(rng.uniform(-0.9, 0.9), 2)) for p in range(40) for s in (3, 5, 8)]
+    o = spark.createDataFrame([("L", t, s, e) for t, s, e in obs], "library string, term string, size long, es double")
+    n = spark.createDataFrame(null, "perm long, size long, es double")
+    got = {r["term"]: r for r in en.enrichment_significance(o, n).collect()}
+    want = _significance_brute_force(obs, null)
+    assert set(got) == set(want)
+    for term, (v, p_nom, fdr, fwer) in want.items():
+        r = got[term]
+        assert r["nes"] == pytest.approx(v) and r["p_nominal"] == pytest.approx(p_nom)
+        assert r["fdr_q"] == pytest.approx(fdr) and r["fwer_p"] == pytest.approx(fwer)
