@@ -49,3 +49,16 @@ def exact_rank(df: DataFrame, partition_cols: list[str], order_col: str, tie_col
         .drop("_bucket", "_offset")
     )
 
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions.
+
+    A small stage written as a table reads back as one or two partitions,
+    which would put a per-row NumPy kernel into one or two tasks; a large
+    input already has enough partitions and is left as it is (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from cohortlab import CASE
 from cohortlab.functions.columns import two_sided_normal_p
-from cohortlab.functions.sizing import broadcast_if_small
+from cohortlab.functions.sizing import broadcast_if_small, spread
 from cohortlab.functions import special
 from cohortlab.session import ship_library
 
@@ -275,7 +275,7 @@ def genewise_dispersion(arrays: DataFrame, n_samples: int) -> DataFrame:
                                 "base_mean": base_mean,
                                 "disp_gene": np.where(zero, np.nan, np.exp(la))})
 
-    return arrays.mapInPandas(fit, FIT_SCHEMA)
+    return spread(arrays).mapInPandas(fit, FIT_SCHEMA)
 
 
 def dispersion_trend(fits: DataFrame, max_rounds: int = 10) -> tuple[float, float]:
@@ -361,7 +361,9 @@ def map_dispersion(arrays: DataFrame, fits: DataFrame, trend: tuple[float, float
                                 "dispersion": np.where(zero, np.nan, final),
                                 "disp_outlier": outlier & ~zero})
 
-    joined = arrays.join(fits, "gene")
+    # One row per gene on both sides: the gene-level fits are broadcast after a
+    # count, so the kernel keeps the (spread) partitions of the arrays.
+    joined = spread(arrays).join(broadcast_if_small(fits), "gene")
     schema = T.StructType([
         T.StructField("gene", T.StringType()), T.StructField("all_zero", T.BooleanType()),
         T.StructField("disp_trend", T.DoubleType()),
@@ -439,7 +441,7 @@ def fold_change(arrays: DataFrame, disp: DataFrame, n_samples: int, n_coefficien
         T.StructField("cooks_outlier", T.BooleanType()), T.StructField("refitted", T.BooleanType()),
         T.StructField("converged", T.BooleanType()),
     ])
-    joined = arrays.join(disp.select("gene", "dispersion", "all_zero"), "gene")
+    joined = spread(arrays).join(broadcast_if_small(disp.select("gene", "dispersion", "all_zero")), "gene")
     return joined.mapInPandas(fit, schema)
 
 
