@@ -30,6 +30,7 @@ from cohortlab.session import ship_library
 
 N_NEIGHBORS = 3
 BLOCK_CELLS = 4_000_000
+MIN_BLOCKS = 4
 
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("cohort", T.StringType()),
@@ -116,7 +117,12 @@ def knn_impute(matrix: DataFrame, k: int = N_NEIGHBORS, keep_empty_samples: bool
     n_samples = sum(m_rows.values())
     if not n_inc:
         return matrix if keep_empty_samples else _drop_empty(matrix, n_samples)
-    block = int(max(16, min(4096, block_cells // max(1, max(m_rows.values())))))
+    # Blocks hold at most ``block_cells`` values (memory) and each cohort is cut
+    # into at least MIN_BLOCKS blocks per side, so the block pairs spread the
+    # quadratic distance work over tasks even when the genes would fit in one.
+    by_memory = block_cells // max(1, max(m_rows.values()))
+    by_spread = -(-max(n_genes.values()) // MIN_BLOCKS)
+    block = int(max(16, min(4096, by_memory, by_spread)))
 
     samples = matrix.groupBy("cohort", "sample_id").agg(F.min("sample_ord").alias("sample_ord"))
     indexed = exact_rank(samples.withColumn("_h", seeded_hash(0, F.col("sample_id"))),
