@@ -44,6 +44,55 @@ def line_fails(line: Column) -> Column:
             | ((size < SHORT_LINE) & F.regexp_like(line, F.lit(BOILERPLATE))))
 
 
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` worked out once, wherever the optimizer moves the expression."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def repeated_words(words: Column) -> Column:
+    """Words in windows of five that occur more than once. Equal windows are neighbours in the order of their hashes."""
+    def covered(at):
+        gaps = F.transform(at, lambda a, j: F.least(F.lit(REPEAT_WINDOW), F.coalesce(F.get(at, j + 1) - a, F.lit(REPEAT_WINDOW))))
+        return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, n: total + n)
+
+    def same(windows, i, j):
+        return F.coalesce(F.get(windows, i)["g"] == F.get(windows, j)["g"], F.lit(False))
+
+    def places(windows):
+        twice = F.filter(windows, lambda x, j: same(windows, j, j + 1) | ((j > 0) & same(windows, F.greatest(j - 1, F.lit(0)), j)))
+        return F.sort_array(F.transform(twice, lambda x: x["i"]))
+
+    def count(hashes):
+        pairs = F.transform(hashes, lambda g, i: F.struct(g.alias("g"), i.alias("i")))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes),
+                      _let(F.sort_array(pairs), lambda s: _let(places(s), covered))).otherwise(F.lit(0).cast("long"))
+
+    def hashes(w):
+        return F.transform(F.sequence(F.lit(0), F.size(w) - REPEAT_WINDOW),
+                           lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(REPEAT_WINDOW)]))
+
+    return _let(words, lambda w: F.when(F.size(w) >= REPEAT_WINDOW, _let(hashes(w), count)).otherwise(F.lit(0).cast("long")))
+
+
+def _judge(docs: DataFrame, text_col: str, carried: list[str]) -> DataFrame:
+    """The ``carried`` columns of each document as ``row``, with its counts, verdict and cleaned text."""
+    text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
+    read = docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), text.alias("text")).select(
+        "row", "text", word_array(F.col("text")).alias("w"), F.split("text", "\n", -1).alias("lines"))
+    full = F.filter("lines", lambda l: F.char_length(F.btrim(l, F.lit(WHITE_SPACE))) > 0)
+    counted = read.select(
+        "row", F.char_length("text").alias("n_chars"), F.size("w").cast("long").alias("n_words"),
+        F.char_length(F.array_join("w", "")).cast("long").alias("word_chars"),
+        F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        _let(full, lambda l: F.size(l) - F.size(F.array_distinct(l))).cast("long").alias("n_dup_lines"),
+        repeated_words(F.col("w")).alias("n_repeat_words"),
+        F.array_join(F.filter("lines", lambda l: ~line_fails(l)), "\n").alias("clean_text"))
+    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    enough = 100 * F.char_length("clean_text") >= MIN_KEPT_PERCENT * F.col("n_chars")
+    return counted.select("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                          base_failed.alias("base_failed"), (~base_failed & enough).alias("kept"), "clean_text")
+
+
 def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The counts, the verdict and the cleaned text of every document, repeated rows included.
 
@@ -53,32 +102,11 @@ def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     that pass, in order). A null or blank text has no words and is rejected.
     Other columns are not read. Windows are compared by 64-bit hashes.
     """
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    read = docs.select(F.col(id_col).alias("id"), text.alias("text")).select("id", "text", word_array(F.col("text")).alias("w"),
-                                                                       F.split("text", "\n", -1).alias("lines"))
-    window = F.transform(F.sequence(F.lit(0), F.size("w") - REPEAT_WINDOW),
-                         lambda i: F.xxhash64(*[F.get("w", i + k) for k in range(REPEAT_WINDOW)]))
-    counted = read.select(
-        "id", "lines", F.char_length("text").alias("n_chars"), F.size("w").cast("long").alias("n_words"),
-        F.char_length(F.array_join("w", "")).cast("long").alias("word_chars"),
-        F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        F.filter("lines", lambda l: F.char_length(F.btrim(l, F.lit(WHITE_SPACE))) > 0).alias("full"),
-        F.when(F.size("w") >= REPEAT_WINDOW, window).otherwise(F.array().cast("array<bigint>")).alias("g"))
-    # Windows in order of their hash, so that equal ones are neighbours; only texts that repeat something are sorted.
-    again = F.size(F.array_distinct("g")) < F.size("g")
-    sorted_ = counted.withColumn("s", F.when(again, F.sort_array(F.transform("g", lambda g, i: F.struct(g.alias("g"), i.alias("i"))))))
-    twice = F.filter("s", lambda x, j: F.coalesce(F.get("s", j + 1)["g"] == x["g"], F.lit(False))
-                     | F.coalesce((j > 0) & (F.get("s", F.greatest(j - 1, F.lit(0)))["g"] == x["g"]), F.lit(False)))
-    placed = sorted_.withColumn("at", F.sort_array(F.transform(twice, lambda x: x["i"])))
-    covered = F.aggregate(
-        F.transform("at", lambda a, j: F.least(F.lit(REPEAT_WINDOW), F.coalesce(F.get("at", j + 1) - a, F.lit(REPEAT_WINDOW)))),
-        F.lit(0).cast("long"), lambda total, n: total + n)
-    judged = placed.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).withColumn(
-        "clean_text", F.array_join(F.filter("lines", lambda l: ~line_fails(l)), "\n"))
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    enough = 100 * F.char_length("clean_text") >= MIN_KEPT_PERCENT * F.col("n_chars")
-    return judged.select(
-        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols",
-        (F.size("full") - F.size(F.array_distinct("full"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
-        base_failed.alias("base_failed"),
-        (~base_failed & enough).alias("kept"), "clean_text")
+    judged = _judge(docs, text_col, [id_col])
+    return judged.select(F.col("row").getField(id_col).alias(id_col), *judged.columns[1:])
+
+
+def keep_clean(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents that pass, with their failing lines taken out; other columns stay as they are."""
+    passed = _judge(docs, text_col, docs.columns).where("kept")
+    return passed.select(*[F.col("clean_text").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns])
