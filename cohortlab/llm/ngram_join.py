@@ -26,7 +26,7 @@ from cohortlab.session import materialize, ship_library
 SHINGLE_WORDS = 5
 # A shingle in more than this share of the documents comes last in the prefix order.
 FREQUENT_SHARE = 1e-3
-# A tile holds about this many classes; larger groups are cut into pairs of blocks.
+# A size band of a tile holds about this many classes; larger ones are cut into pairs of blocks.
 TILE_CLASSES = 4096
 
 
@@ -80,54 +80,66 @@ def _prefixes(batches, frequent: np.ndarray):
             "link": np.repeat([False, True], [len(first), len(links)])})
 
 
-def _signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
-    """Bitmaps with at least two bits for each member of the largest set."""
-    bits = 1 << max(9, (2 * size - 1).bit_length())
-    out = np.zeros((len(sets), bits // 8), np.uint8)
-    for row, found in zip(out, sets):
-        flags = np.zeros(bits, bool)
-        flags[(found & np.uint64(bits - 1)).astype(np.int64)] = True
-        row[:] = np.packbits(flags)
-    return out.view(np.uint64)
+def _signature(found: np.ndarray) -> bytes:
+    """A hashed bitmap with at least two bits for each shingle."""
+    flags = np.zeros(max(512, 1 << (2 * len(found)).bit_length()), bool)
+    flags[(found & np.uint64(len(flags) - 1)).astype(np.int64)] = True
+    return np.packbits(flags, bitorder="little").tobytes()
 
 
-def tile_links(sets: list[np.ndarray], left: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links (i, j) that connect exactly the sets with similarity >= 0.75, directly or by others.
+def possible_pairs(sizes: np.ndarray, signatures: list[bytes], side: np.ndarray | None):
+    """(i, all j < i that may be similar to i), for sets in order of size.
 
-    With ``left``, only pairs of a set in it and a set outside it are compared.
+    Two sets differ in at least as many shingles as their bitmaps differ in
+    bits, which bounds their overlap from above. Bitmaps are folded to the
+    narrowest one. With ``side``, only sets of different sides are paired.
     """
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    sizes = np.array([len(sets[i]) for i in order])
-    side = None if left is None else left[order]
-    bitmaps = _signatures([sets[i] for i in order], int(sizes[-1]))
-    group = np.arange(len(order))
-    links = []
-    for i in range(1, len(order)):
+    width = min(map(len, signatures))
+    bitmaps = np.stack([np.bitwise_or.reduce(np.frombuffer(s, np.uint8).reshape(-1, width)) for s in signatures]).view(np.uint64)
+    for i in range(1, len(sizes)):
         low = int(np.searchsorted(4 * sizes[:i], 3 * sizes[i]))
         differing = np.bitwise_count(bitmaps[low:i] ^ bitmaps[i]).sum(1, dtype=np.int64)
         overlap = (sizes[low:i] + sizes[i] - differing) // 2
         near = low + np.flatnonzero(7 * overlap >= 3 * (sizes[low:i] + sizes[i]))
-        if side is not None:
-            near = near[side[near] != side[i]]
-        while len(near := near[group[near] != group[i]]):
-            j, near = int(near[-1]), near[:-1]
-            a, b = sets[order[i]], sets[order[j]]
-            place = np.searchsorted(a, b)
-            shared = int((a[np.minimum(place, len(a) - 1)] == b).sum())
-            if 7 * shared >= 3 * (len(a) + len(b)):
-                links.append((order[j], order[i]))
-                group[group == group[j]] = group[i]
-    return links
+        yield i, near if side is None else near[side[near] != side[i]]
 
 
-def _compare(_, table):
+def _tile(table: pa.Table, column: str):
+    """(order by size, sizes, values of ``column``, sides or None) of the classes in a tile."""
     table = table.combine_chunks()
-    prints, first = np.unique(table.column("class").to_numpy(), return_index=True)
-    side = table.column("side").to_numpy()[first]
-    found = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles").take(pa.array(first))]
-    links = tile_links(found, side == 1 if (side >= 1).any() else None)
-    return pa.table({"a": pa.array([prints[i] for i, _ in links], pa.int64()),
-                     "b": pa.array([prints[j] for _, j in links], pa.int64())})
+    _, first = np.unique(table.column("class").to_numpy(), return_index=True)
+    table = table.take(pa.array(first))
+    table = table.take(pa.array(np.argsort(table.column("n").to_numpy(), kind="stable")))
+    side = table.column("side").to_numpy()
+    return table, table.column("n").to_numpy(), table.column(column).to_pylist(), side if side.any() else None
+
+
+def _with_partner(table):
+    """The classes of a tile whose bitmap leaves a similar partner possible."""
+    table, sizes, signatures, side = _tile(table, "bits")
+    found = np.zeros(len(sizes), bool)
+    for i, near in possible_pairs(sizes, signatures, side):
+        found[near] = True
+        found[i] |= len(near) > 0
+    return table.drop_columns(["bits"]).filter(pa.array(found))
+
+
+def _links(table):
+    """(class, smallest class) of the classes of a tile that similar ones connect, directly or by others."""
+    table, sizes, sets, side = _tile(table, "shingles")
+    sets, classes = [np.frombuffer(x, np.uint64) for x in sets], table.column("class").to_numpy()
+    group = np.arange(len(sets))
+    for i, near in possible_pairs(sizes, [_signature(x) for x in sets], side):
+        while len(near := near[group[near] != group[i]]):
+            j, near = int(near[-1]), near[:-1]
+            place = np.searchsorted(sets[i], sets[j])
+            shared = int((sets[i][np.minimum(place, sizes[i] - 1)] == sets[j]).sum())
+            if 7 * shared >= 3 * (sizes[i] + sizes[j]):
+                group[group == group[j]] = group[i]
+    least = np.full(len(sets), np.iinfo(np.int64).max)
+    np.minimum.at(least, group, classes)
+    linked = least[group] != classes
+    return pa.table({"a": classes[linked], "b": least[group][linked]})
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -147,54 +159,56 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             rows, seen = [], {}
             for _, found, print_ in _document_sets(batch.column(0)):
-                rows.append((len(found), print_))
+                rows.append((len(found), print_, _signature(found)))
                 if len(found):
                     seen.setdefault(print_, found)
             keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *seen.values()]), return_counts=True)
             often = counts >= max(2, FREQUENT_SHARE * batch.num_rows)
             yield pa.RecordBatch.from_pydict({
                 "id": pa.concat_arrays([batch.column(1).cast(pa.int64()), pa.array(keys[often].view(np.int64))]),
-                "n": np.concatenate([[n for n, _ in rows], counts[often]]).astype(np.int64),
-                "class": pa.array([c for _, c in rows] + [None] * int(often.sum()), pa.int64())})
+                "n": np.concatenate([[r[0] for r in rows], counts[often]]).astype(np.int64),
+                "class": pa.array([r[1] for r in rows] + [None] * int(often.sum()), pa.int64()),
+                "bits": pa.array([r[2] for r in rows] + [None] * int(often.sum()), pa.binary())})
 
-    measured = materialize(texts.mapInArrow(measure, "id long, n long, class long"))
+    measured = materialize(texts.mapInArrow(measure, "id long, n long, class long, bits binary"))
     members = measured.where("class is not null")
     total = members.count()
     frequent = (measured.where("class is null").groupBy("id").agg(F.sum("n").alias("n"))
                 .where(F.col("n") > max(8, FREQUENT_SHARE * total)).select("id").toPandas()["id"])
     common = spark.sparkContext.broadcast(np.sort(frequent.to_numpy(np.int64).view(np.uint64)))
 
-    rows = materialize(texts.select("text").mapInArrow(lambda b: _prefixes(b, common.value),
-                                                       "key long, class long, link boolean"))
-    leader = F.min("class").over(Window.partitionBy("key"))
-    candidates = (rows.where("not link").select("class", leader.alias("leader")).where("class <> leader")
-                  .unionByName(rows.where("link").select("class", F.col("key").alias("leader"))))
-    groups = materialize(connected_components(candidates.select(F.col("leader").alias("a"), F.col("class").alias("b"))))
-    wanted = key_filter.build(groups, "node")
-
-    def arrays(batches):
-        for batch in batches:
-            kept = [(print_, len(found), found.tobytes()) for found, print_ in _new_sets(batch)
-                    if key_filter.passes(wanted.value, np.array([print_]))[0]]
-            yield pa.RecordBatch.from_pydict({
-                "node": pa.array([k[0] for k in kept], pa.int64()), "n": pa.array([k[1] for k in kept], pa.int64()),
-                "shingles": pa.array([k[2] for k in kept], pa.binary())})
+    rows = texts.select("text").mapInArrow(lambda b: _prefixes(b, common.value), "key long, class long, link boolean")
+    # Links found in a batch keep their leader; each is a window of its own.
+    leader = F.min("class").over(Window.partitionBy("key", F.when(F.col("link"), F.col("class"))))
+    candidates = rows.select("class", F.when(F.col("link"), F.col("key")).otherwise(leader).alias("leader")).where("class <> leader")
+    groups = connected_components(candidates.select(F.col("leader").alias("a"), F.col("class").alias("b")))
 
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(4 / 3)) + 1e-9).cast("int")
-    counts = groups.groupBy("component").agg(F.count("*").alias("classes"))
-    blocks = F.ceil(F.col("classes") / tile_classes).cast("int")
-    placed = (texts.select("text").mapInArrow(arrays, "node long, n long, shingles binary")
-              .join(groups.join(counts, "component"), "node")
-              .select(F.col("node").alias("class"), "component", "shingles", band.alias("band"), blocks.alias("blocks"),
-                      F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block")))
-    # A set meets its own band and the next one: as the smaller side of its own tile and the larger of the one below.
-    # Each tile is cut into pairs of blocks (row <= column) when its group is large.
+    placed = materialize(members.where("n > 0").groupBy("class").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
+                         .join(groups.withColumnRenamed("node", "class"), "class").withColumn("band", band))
+    largest = (placed.groupBy("component", "band").agg(F.count("*").alias("classes"))
+               .groupBy("component").agg(F.ceil(F.max("classes") / tile_classes).cast("int").alias("blocks")))
+    placed = placed.join(largest, "component").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+    # Similar sets are at most one size band apart: tile t holds the bands t and t + 1. The tile of a large group is cut
+    # into pairs of blocks (r <= c), in which sets of different blocks have different sides.
     pairs = F.explode(F.expr(
         "flatten(transform(array(band, band - 1), t -> transform(sequence(0, blocks - 1), o -> "
         "struct(t as tile, least(block, o) as r, greatest(block, o) as c, "
         "if(block = o, 0, if(block < o, 1, 2)) as side))))"))
-    tiles = placed.withColumn("t", pairs).select("component", "t.*", "class", "shingles")
-    links = materialize(tiles.groupBy("component", "tile", "r", "c").applyInArrow(_compare, "a long, b long"))
+    place = "component long, tile int, r int, c int, side int, class long, n long"
+    tiles = materialize(placed.select("component", pairs.alias("t"), "class", "n", "bits").select(
+        "component", "t.*", "class", "n", "bits").groupBy("component", "tile", "r", "c").applyInArrow(_with_partner, place))
+    wanted = key_filter.build(tiles, "class")
+
+    def arrays(batches):
+        for batch in batches:
+            kept = [(print_, found.tobytes()) for found, print_ in _new_sets(batch)
+                    if key_filter.passes(wanted.value, np.array([print_]))[0]]
+            yield pa.RecordBatch.from_pydict({"class": pa.array([k[0] for k in kept], pa.int64()),
+                                              "shingles": pa.array([k[1] for k in kept], pa.binary())})
+
+    links = materialize(texts.select("text").mapInArrow(arrays, "class long, shingles binary").join(tiles, "class")
+                        .groupBy("component", "tile", "r", "c").applyInArrow(_links, "a long, b long"))
     linked = connected_components(links)
     named = members.join(linked, members["class"] == linked["node"], "left").select(
         F.col("id"), "n", F.when(F.col("n") == 0, F.struct(F.lit(1).alias("k"), F.col("id").alias("v")))
