@@ -25,7 +25,7 @@ from cohortlab.session import ship_library
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 18
 OVERLAP_CHARS = 1 << 12
-CACHED_PIECES = 1 << 20
+CACHED_PIECES = 1 << 19
 LONG_PIECE_BYTES = 256
 # A boundary this close to the end of a chunk may depend on characters beyond it.
 LOOKAHEAD_CHARS = 4
