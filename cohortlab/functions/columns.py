@@ -50,8 +50,9 @@ def erfc_nonneg(z: Column) -> Column:
 
 
 def two_sided_normal_p(stat: Column) -> Column:
-    """2 * (1 - Phi(|stat|)) = erfc(|stat| / sqrt 2)."""
-    return erfc_nonneg(F.abs(stat) / F.lit(SQRT2))
+    """2 * (1 - Phi(|stat|)) = erfc(|stat| / sqrt 2), never above 1; NULL stays NULL."""
+    p = erfc_nonneg(F.abs(stat) / F.lit(SQRT2))
+    return F.when(p > 1, F.lit(1.0)).otherwise(p)
 
 
 def erfc_sql(z: str) -> str:

@@ -30,12 +30,12 @@ def exact_rank(df: DataFrame, partition_cols: list[str], order_col: str, tie_col
                rank_name: str = "rank", n_buckets: int = 64) -> DataFrame:
     """1-based position within ``partition_cols`` by (order_col, tie_col), ascending.
 
-    ``order_col`` must be a non-negative long, such as a seeded hash. Rows are
+    ``order_col`` must be a non-negative long below 2**60, such as a seeded hash. Rows are
     cut into range buckets of the key, bucket sizes are counted (a small
     table), the offsets of earlier buckets are summed, and the final
     row_number runs within each bucket. No task sees a whole partition group.
     """
-    bits = 62
+    bits = 60
     shift = bits - max(1, (n_buckets - 1).bit_length())
     keyed = df.withColumn("_bucket", F.shiftright(F.col(order_col), shift))
     sizes = keyed.groupBy(*partition_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))

@@ -21,10 +21,13 @@ def cohort_grid(samples: DataFrame, genes: DataFrame, gene_bound: int | None = N
 
     Genes are bounded by the platform, samples grow with the data, so the
     gene side is broadcast when a count proves it small and the pairs are
-    produced where the sample rows already lie. Otherwise both sides meet on
+    produced where the sample rows lie, spread over all tasks beforehand. Otherwise both sides meet on
     (cohort, salt): samples take a hashed salt and genes are copied once per
     salt, so no task holds a whole cohort.
     """
+    spark = samples.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    samples = samples.repartition(tasks, "sample_id")  # few rows, but each becomes one per gene
     small = broadcast_if_small(genes, bound=gene_bound)
     if small is not genes:
         return samples.join(small, "cohort")

@@ -72,14 +72,14 @@ def scan_series_matrix(lines: DataFrame) -> DataFrame:
         & (F.col("end_no").isNull() | (F.col("line_no") < F.col("end_no"))))
     fields = F.split(F.col("line"), "\t", -1)
     rows = data.select(
-        "file_name", fields.alias("_f"),
-        F.posexplode("sample_ids").alias("_pos", "sample_id"),
-    )
+        "file_name", F.substring_index("line", "\t", 1).alias("_id"),
+        F.posexplode(F.arrays_zip(F.col("sample_ids").alias("s"), F.slice(fields, 2, 1 << 30).alias("v"))).alias("_pos", "_cell"),
+    ).where(F.col("_cell.s").isNotNull())
     return rows.select(
         F.col("file_name").alias("source_file"),
-        _unquote(F.col("_f")[0]).alias("probe_id"),
-        "sample_id",
+        _unquote(F.col("_id")).alias("probe_id"),
+        F.col("_cell.s").alias("sample_id"),
         (F.col("_pos") + F.lit(1)).cast("long").alias("sample_ord"),
-        parse_double(F.get(F.col("_f"), F.col("_pos") + F.lit(1))).alias("value"),
+        parse_double(F.col("_cell.v")).alias("value"),
     )
 

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 GENE_HEADER = "Gene Symbol"
-CELLS_PER_FILE = 50_000_000
 
 
 def cohort_sample_order(matrix: DataFrame, cohort: str) -> list[str]:
@@ -27,19 +24,16 @@ def cohort_sample_order(matrix: DataFrame, cohort: str) -> list[str]:
 def write_matrix_csv(matrix: DataFrame, out_dir: str, cohort: str) -> str:
     """Write one cohort as a wide CSV: 'Gene Symbol', then samples; genes ascending.
 
-    Genes are range-partitioned and sorted, so the part files in name order
-    are the matrix in gene order; each part carries the header. A matrix
-    small enough for one file (at most CELLS_PER_FILE cells) is one file.
+    The folder holds one file at every size, so its last step is one task
+    that sorts (and spills) the pivoted genes.
     """
     ids = cohort_sample_order(matrix, cohort)
     rows = matrix.where(F.col("cohort") == F.lit(cohort))
     wide = rows.groupBy("gene").pivot("sample_id", ids).agg(F.first("value"))
-    n_genes = wide.count()
-    n_files = max(1, math.ceil(n_genes * max(1, len(ids)) / CELLS_PER_FILE))
     path = f"{out_dir.rstrip('/')}/{cohort}"
     (
         wide.select(F.col("gene").alias(GENE_HEADER), *[F.col(f"`{s}`") for s in ids])
-        .repartitionByRange(n_files, GENE_HEADER)
+        .repartition(1)
         .sortWithinPartitions(GENE_HEADER)
         .write.mode("overwrite")
         .option("header", "true").option("emptyValue", "")
@@ -124,17 +118,19 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def _snapshots(self) -> dict[int, bool]:
+        """Every snapshot folder by number, and whether its write was completed."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        root = hadoop.Path(self.path)
+        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(root):
+            return {}
+        folders = [s.getPath() for s in files.listStatus(root) if s.getPath().getName().startswith("version=")]
+        return {int(f.getName().split("=", 1)[1]): files.exists(hadoop.Path(f, "_SUCCESS")) for f in folders}
+
     def versions(self) -> list[int]:
-        try:
-            files = self.spark.read.parquet(self.path).inputFiles()
-        except AnalysisException:
-            return []
-        found = set()
-        for f in files:
-            for part in f.split("/"):
-                if part.startswith("version="):
-                    found.add(int(part.split("=", 1)[1]))
-        return sorted(found)
+        """Numbers of the complete snapshots."""
+        return sorted(n for n, complete in self._snapshots().items() if complete)
 
     def read(self) -> DataFrame | None:
         versions = self.versions()
@@ -143,8 +139,7 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.path}/version={versions[-1]}")
 
     def write_next(self, df: DataFrame) -> DataFrame:
-        versions = self.versions()
-        nxt = (versions[-1] + 1) if versions else 1
+        nxt = max(self._snapshots(), default=0) + 1
         target = f"{self.path}/version={nxt}"
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)

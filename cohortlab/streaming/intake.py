@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from cohortlab.session import materialize
 from cohortlab.sources.series_matrix import scan_series_matrix
 
 LEDGER_SCHEMA = "file_name string, checksum string, loaded_at timestamp"
@@ -39,7 +40,7 @@ def plan_arrivals(arrivals: DataFrame, loaded: DataFrame) -> DataFrame:
     ranked = (
         sm.withColumn("_first", F.row_number().over(first) == 1)
         .withColumn("latest", F.row_number().over(last) == 1)
-        .join(F.broadcast(done), ["file_name", "checksum"], "left")
+        .join(done, ["file_name", "checksum"], "left")
     )
     action = F.when(F.col("_first") & F.col("_done").isNull(), F.lit("load")).otherwise(F.lit("skip"))
     return ranked.select("arrival_id", "file_name", "series_id", "arrived_at", action.alias("action"),
@@ -54,21 +55,22 @@ def read_ledger(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def ingest_arrivals(spark: SparkSession, arrivals: DataFrame, lines: DataFrame, store_dir: str) -> DataFrame:
-    """Load new series-matrix files into ``store_dir``/rows and record them in the ledger."""
+    """Load new series-matrix files into ``store_dir``/rows and record them in the ledger.
+
+    The returned actions are those decided before the load. A file whose text
+    has not arrived is reported as 'load' but not recorded, so it stays open.
+    """
     store = store_dir.rstrip("/")
-    plan = plan_arrivals(arrivals, read_ledger(spark, store)).cache()
+    plan = materialize(plan_arrivals(arrivals, read_ledger(spark, store)))
     to_load = plan.where(F.col("action") == "load").select("file_name", "checksum")
-    files = to_load.select("file_name").distinct()
-    rows = scan_series_matrix(lines.join(F.broadcast(files), "file_name", "left_semi"))
+    rows = scan_series_matrix(lines.join(to_load, "file_name", "left_semi"))
     (
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file").parquet(f"{store}/rows")
     )
-    to_load.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{store}/ledger")
-    result = plan.drop("checksum")
-    result.count()
-    plan.unpersist()
-    return result
+    arrived = to_load.join(lines, "file_name", "left_semi")
+    arrived.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{store}/ledger")
+    return plan.drop("checksum")
 
 
 def landing_lines(spark: SparkSession, landing_dir: str, pattern: str = "*series_matrix.txt*") -> DataFrame:
