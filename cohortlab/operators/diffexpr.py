@@ -320,11 +320,12 @@ def dispersion_trend(fits: DataFrame, max_rounds: int = 10) -> tuple[float, floa
 
 def map_dispersion(arrays: DataFrame, fits: DataFrame, trend: tuple[float, float],
                    n_samples: int, n_coefficients: int = 2) -> DataFrame:
-    """(gene, disp_trend, disp_map, dispersion, disp_outlier): dispersions shrunk toward the trend.
+    """(gene, disp_trend, disp_map, dispersion, disp_outlier, ...): dispersions shrunk toward the trend.
 
     Prior variance of ln alpha is max(MAD^2 of ln(gene-wise / trend) -
     trigamma((m - p) / 2), 0.25), MAD normal-scaled. Genes more than 2 MADs
-    above the trend keep their gene-wise value.
+    above the trend keep their gene-wise value. ``prior_var`` and
+    ``outlier_margin`` (2 MADs) let a later step shrink changed counts alike.
     """
     ship_library(arrays.sparkSession)
     a0, a1 = trend
@@ -359,7 +360,8 @@ def map_dispersion(arrays: DataFrame, fits: DataFrame, trend: tuple[float, float
             yield pd.DataFrame({"gene": batch["gene"], "all_zero": zero, "disp_trend": np.exp(prior),
                                 "disp_map": np.where(zero, np.nan, disp_map),
                                 "dispersion": np.where(zero, np.nan, final),
-                                "disp_outlier": outlier & ~zero})
+                                "disp_outlier": outlier & ~zero, "prior_var": prior_var,
+                                "outlier_margin": 2 * mad})
 
     # One row per gene on both sides: the gene-level fits are broadcast after a
     # count, so the kernel keeps the (spread) partitions of the arrays.
@@ -369,6 +371,7 @@ def map_dispersion(arrays: DataFrame, fits: DataFrame, trend: tuple[float, float
         T.StructField("disp_trend", T.DoubleType()),
         T.StructField("disp_map", T.DoubleType()), T.StructField("dispersion", T.DoubleType()),
         T.StructField("disp_outlier", T.BooleanType()),
+        T.StructField("prior_var", T.DoubleType()), T.StructField("outlier_margin", T.DoubleType()),
     ])
     return joined.mapInPandas(fit, schema)
 
@@ -379,15 +382,27 @@ def cooks_cutoff(n_samples: int, n_coefficients: int = 2, q: float = 0.99) -> fl
     return (nu / 2.0) * ((1.0 - q) ** (-2.0 / nu) - 1.0)
 
 
+def shrunk_dispersion(k, s, x, w, trend, prior_var, margin, n_samples: int) -> np.ndarray:
+    """Dispersions of changed counts: gene-wise fit, then shrinkage toward the trend as before."""
+    lo, hi = math.log(MIN_DISPERSION), math.log(max(10.0, float(n_samples)))
+    mu = _group_means(k, s, x, w)
+    own = _maximise_log_alpha(k, mu, x, w, lo, hi)
+    prior = np.log(trend)
+    shrunk = _maximise_log_alpha(k, mu, x, w, lo, hi, prior, prior_var)
+    return np.exp(np.where(own > prior + margin, own, shrunk))
+
+
 def fold_change(arrays: DataFrame, disp: DataFrame, n_samples: int, n_coefficients: int = 2,
-                min_replicates: int = 7, trim: float = 0.2) -> DataFrame:
+                min_replicates: int = 7, min_judged: int = 3, trim: float = 0.2) -> DataFrame:
     """Per gene: log2 fold change of cases over controls, its standard error, Cook's flags.
 
-    Cells whose Cook's distance exceeds the F(p, m - p) 0.99 quantile mark a
-    gene as an outlier gene. When both conditions have at least
-    ``min_replicates`` samples, outlying counts are replaced by the trimmed
-    mean of the condition's normalised counts times the size factor and the
-    gene is refitted; otherwise its p-value is dropped.
+    A cell is an outlier when its Cook's distance exceeds the F(p, m - p) 0.99
+    quantile; conditions with fewer than ``min_judged`` samples are not judged.
+    Each condition is treated by its own size: with ``min_replicates`` samples
+    its outliers are replaced by the trimmed mean of the gene's normalised
+    counts over all samples, times the size factor, and the gene's dispersion
+    and fold change are fitted again (``refitted``). An outlier in a smaller
+    condition stays and makes the gene ``untestable``.
     """
     ship_library(arrays.sparkSession)
     cutoff = cooks_cutoff(n_samples, n_coefficients)
@@ -400,61 +415,76 @@ def fold_change(arrays: DataFrame, disp: DataFrame, n_samples: int, n_coefficien
             k, s, x, w = _pad(batch)
             alpha = np.nan_to_num(batch["dispersion"].to_numpy(dtype=float), nan=MIN_DISPERSION)
             beta, se, mu, hat, conv = _irls(k, s, x, w, alpha)
-            var = mu + alpha[:, None] * mu * mu
-            pearson2 = np.where(w, (k - mu) ** 2 / var, 0.0)
+            var = mu + robust_dispersion(k / s, w, x, min_judged)[:, None] * mu * mu
             with np.errstate(divide="ignore", invalid="ignore"):
+                pearson2 = np.where(w, (k - mu) ** 2 / var, 0.0)
                 cooks = np.where(w, pearson2 / p * hat / (1.0 - hat) ** 2, 0.0)
             cooks = np.nan_to_num(cooks, nan=0.0, posinf=0.0)
-            flagged = cooks > cutoff
-            outlier_gene = flagged.any(1)
-            n1 = (w & (x > 0)).sum(1)
-            n0 = (w & (x <= 0)).sum(1)
-            replace = outlier_gene & (np.minimum(n0, n1) >= min_replicates)
-            if replace.any():
-                k2 = k.copy()
-                q = np.where(w, k / s, np.nan)
-                for grp in (x > 0, x <= 0):
-                    vals = np.where(grp & w, q, np.nan)
-                    tm = _trimmed_mean(vals, trim)
-                    rep = np.round(tm[:, None] * s)
-                    k2 = np.where(replace[:, None] & flagged & grp, rep, k2)
-                b2, se2, _, _, c2 = _irls(k2[replace], s[replace], x[replace], w[replace], alpha[replace])
-                beta[replace] = b2
-                se[replace] = se2
-                conv[replace] = c2
+            case = x > 0
+            peers = np.where(case, (w & case).sum(1)[:, None], (w & ~case).sum(1)[:, None])
+            flagged = (cooks > cutoff) & (peers >= min_judged)
+            replaced = flagged & (peers >= min_replicates)
             zero = batch["all_zero"].to_numpy(dtype=bool)
-            lfc = beta[:, 1] / LN2
-            lfc_se = se / LN2
+            again = replaced.any(1) & ~zero
+            if again.any():
+                centre = _trimmed_mean(np.where(w, k / s, np.nan)[again], trim)
+                k2 = np.where(replaced[again], np.round(centre[:, None] * s[again]), k[again])
+                part = (k2, s[again], x[again], w[again])
+                prior = batch.loc[again, ["disp_trend", "prior_var", "outlier_margin"]].to_numpy(dtype=float).T
+                beta[again], se[again], _, _, conv[again] = _irls(
+                    *part, shrunk_dispersion(*part, *prior, n_samples))
             yield pd.DataFrame({
                 "gene": batch["gene"],
-                "log2_fold_change": np.where(zero, np.nan, lfc),
-                "lfc_se": np.where(zero, np.nan, lfc_se),
+                "log2_fold_change": np.where(zero, np.nan, beta[:, 1] / LN2),
+                "lfc_se": np.where(zero, np.nan, se / LN2),
                 "max_cooks": np.where(w, cooks, 0.0).max(1),
-                "cooks_outlier": outlier_gene & ~zero,
-                "refitted": replace & ~zero,
+                "cooks_outlier": flagged.any(1) & ~zero,
+                "refitted": again,
+                "untestable": (flagged & ~replaced).any(1) & ~zero,
                 "converged": conv,
             })
 
-    schema = T.StructType([
-        T.StructField("gene", T.StringType()), T.StructField("log2_fold_change", T.DoubleType()),
-        T.StructField("lfc_se", T.DoubleType()), T.StructField("max_cooks", T.DoubleType()),
-        T.StructField("cooks_outlier", T.BooleanType()), T.StructField("refitted", T.BooleanType()),
-        T.StructField("converged", T.BooleanType()),
-    ])
-    joined = spread(arrays).join(broadcast_if_small(disp.select("gene", "dispersion", "all_zero")), "gene")
-    return joined.mapInPandas(fit, schema)
+    schema = ("gene string, log2_fold_change double, lfc_se double, max_cooks double, cooks_outlier boolean, "
+              "refitted boolean, untestable boolean, converged boolean")
+    needed = disp.select("gene", "dispersion", "all_zero", "disp_trend", "prior_var", "outlier_margin")
+    return spread(arrays).join(broadcast_if_small(needed), "gene").mapInPandas(fit, schema)
+
 
+def _trimmed_mean(vals: np.ndarray, trim) -> np.ndarray:
+    """Mean of each row's values (NaN is missing) without the share ``trim`` at either end."""
+    ordered = np.sort(vals, axis=1)  # NaN last
+    n = (~np.isnan(vals)).sum(1)
+    cut = np.floor(n * trim)
+    at = np.arange(vals.shape[1])[None, :]
+    kept = (at >= cut[:, None]) & (at < (n - cut)[:, None])
+    with np.errstate(invalid="ignore"):
+        return np.where(kept, ordered, 0.0).sum(1) / np.where(n > 0, kept.sum(1), np.nan)
 
-def _trimmed_mean(vals: np.ndarray, trim: float) -> np.ndarray:
-    out = np.full(vals.shape[0], np.nan)
-    for i, row in enumerate(vals):
-        v = np.sort(row[~np.isnan(row)])
-        if v.size == 0:
-            continue
-        cut = int(math.floor(v.size * trim))
-        kept = v[cut: v.size - cut] if v.size - 2 * cut > 0 else v
-        out[i] = kept.mean()
-    return out
+
+# Robust variance of a condition: (largest size, share trimmed at either end,
+# factor that makes the trimmed squares of normal values average to their variance).
+TRIMMED_VARIANCE = [(3, 1 / 3, 2.04), (23, 1 / 4, 1.86), (math.inf, 1 / 8, 1.51)]
+ROBUST_DISPERSION_FLOOR = 0.04
+
+
+def robust_dispersion(q, w, x, min_judged: int = 3) -> np.ndarray:
+    """Moments dispersion of normalised counts that single outliers hardly move.
+
+    The variance is the larger of the conditions' trimmed variances. A fitted
+    dispersion would grow with an outlier and so hide it.
+    """
+    variance = np.zeros(len(q))
+    for member in (w & (x > 0), w & (x <= 0)):
+        n = member.sum(1)
+        rule = np.searchsorted([size for size, _, _ in TRIMMED_VARIANCE], n)
+        trim, factor = (np.array([r[i] for r in TRIMMED_VARIANCE])[rule] for i in (1, 2))
+        values = np.where(member, q, np.nan)
+        squares = (values - _trimmed_mean(values, trim)[:, None]) ** 2
+        own = factor * _trimmed_mean(squares, trim)
+        variance = np.where(n >= min_judged, np.fmax(variance, own), variance)
+    mean = np.where(w, q, 0.0).sum(1) / np.maximum(w.sum(1), 1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.fmax((variance - mean) / mean ** 2, ROBUST_DISPERSION_FLOOR)
 
 
 def independent_filter(tests: DataFrame, alpha: float = 0.05, n_theta: int = 50) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.quantiles import exact_percentiles, percentile_exceeds
@@ -17,10 +17,10 @@ def scale_percentile(matrix: DataFrame, q: float = 0.95, threshold: float = 50.0
     return p.withColumn("log2_needed", F.col("p95") > F.lit(float(threshold)))
 
 
-def log2_decision(matrix: DataFrame, q: float = 0.95, threshold: float = 50.0) -> DataFrame:
-    """(cohort, log2_needed) from one aggregate pass; see ``percentile_exceeds``."""
-    return matrix.groupBy("cohort").agg(
-        percentile_exceeds(F.col("value"), q, threshold).alias("log2_needed"))
+def log2_decision(matrix: DataFrame, q: float = 0.95, threshold: float = 50.0,
+                  by: str = "cohort") -> DataFrame:
+    """(by, log2_needed) from one aggregate pass; see ``percentile_exceeds``."""
+    return matrix.groupBy(by).agg(percentile_exceeds(F.col("value"), q, threshold).alias("log2_needed"))
 
 
 def log2_value(col):
@@ -29,14 +29,42 @@ def log2_value(col):
     return F.when(shifted > 0, F.log2(shifted)).otherwise(col)
 
 
-def log2_if_needed(matrix: DataFrame, q: float = 0.95, threshold: float = 50.0) -> DataFrame:
-    """Put each cohort on log2 scale when its q-quantile is above ``threshold``."""
-    decision = F.broadcast(log2_decision(matrix, q, threshold))
-    flagged = matrix.join(decision, "cohort", "left")
+def log2_if_needed(matrix: DataFrame, q: float = 0.95, threshold: float = 50.0,
+                   by: str = "cohort") -> DataFrame:
+    """Put each cohort (or each other group ``by``) on log2 scale when its q-quantile is above ``threshold``."""
+    decision = log2_decision(matrix, q, threshold, by)
+    if by == "cohort":  # two rows; other groupings may have many
+        decision = F.broadcast(decision)
+    flagged = matrix.join(decision, by, "left")
     value = F.when(F.col("log2_needed"), log2_value(F.col("value"))).otherwise(F.col("value"))
     return flagged.select(*[value.alias(c) if c == "value" else F.col(c) for c in matrix.columns])
 
 
+def gene_scaling(matrix: DataFrame) -> DataFrame:
+    """(gene, idx, mean, sd) over all samples of a matrix; idx is the gene's place in feature vectors."""
+    stats = matrix.groupBy("gene").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
+    place = F.row_number().over(Window.orderBy("gene")) - 1  # one row per gene, bounded by the platform
+    return stats.select("gene", place.cast("int").alias("idx"), "mean", "sd")
+
+
+def scaled_vectors(values: DataFrame, scaling: DataFrame) -> DataFrame:
+    """(sample_id, features): a vector of (value - mean) / sd per sample, in the order of ``scaling``.
+
+    Works for any samples in any gene order: genes without a value, or
+    without spread in the scaling, take the mean (0); other genes are ignored.
+    """
+    scaling = scaling.where(F.col("mean").isNotNull())
+    z = F.coalesce(F.try_divide(F.col("value") - F.col("mean"), F.col("sd")), F.lit(0.0))
+    known = F.when(F.col("idx").isNotNull() & F.col("value").isNotNull(), F.struct("idx", z.alias("z")))
+    cells = values.join(broadcast_if_small(scaling), "gene", "left").groupBy("sample_id").agg(
+        F.collect_list(known).alias("_c"))
+    places = F.array_sort(F.lit([r["idx"] for r in scaling.select("idx").collect()]).cast("array<int>"))
+    absent = F.transform(F.array_except(places, F.transform("_c", lambda c: c["idx"])),
+                         lambda i: F.struct(i.alias("idx"), F.lit(0.0).alias("z")))
+    return cells.select("sample_id", F.transform(
+        F.array_sort(F.concat("_c", absent)), lambda c: c["z"]).alias("features"))
+
+
 def zscore_genes(matrix: DataFrame, group_cols: tuple[str, ...] = ("cohort", "gene")) -> DataFrame:
     """(v - mean) / sample sd per group; values stay when the sd is 0 or undefined.
 

@@ -37,10 +37,10 @@ FROM mo, inv"""
 
 
 class CountModel:
-    """The count-model stages of one study, each materialised once."""
+    """The count-model stages of one prepared matrix, each materialised once."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.prepared = prepared_matrix(spark, data_dir)
+    def __init__(self, prepared: DataFrame):
+        self.prepared = prepared
         self.counts = materialize(de.counts_from_combined(mx.combine_cohorts(self.prepared, True)))
         self.factors = materialize(de.size_factors(self.counts))
         self.m = self.factors.count()
@@ -77,8 +77,7 @@ class CountModel:
         joined = self.fits.select("gene", "base_mean").join(self.folds, "gene").join(
             self.dispersions.select("gene", "dispersion"), "gene")
         tested = de.wald_test(joined)
-        dropped = F.col("cooks_outlier") & ~F.col("refitted")
-        tested = tested.withColumn("pvalue", F.when(~dropped, F.col("pvalue")))
+        tested = tested.withColumn("pvalue", F.when(~F.col("untestable"), F.col("pvalue")))
         return de.independent_filter(materialize(tested), alpha)
 
 
@@ -93,12 +92,12 @@ def normalized_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genewise_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CountModel(spark, data_dir).fits
+    return CountModel(prepared_matrix(spark, data_dir)).fits
 
 
 def dispersion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend coefficients and the fitted trend value of every gene."""
-    model = CountModel(spark, data_dir)
+    model = CountModel(prepared_matrix(spark, data_dir))
     a0, a1 = model.trend
     return model.fits.select(
         "gene", "base_mean", "disp_gene", F.lit(a0).alias("a0"), F.lit(a1).alias("a1"),
@@ -106,26 +105,27 @@ def dispersion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CountModel(spark, data_dir).dispersions
+    return CountModel(prepared_matrix(spark, data_dir)).dispersions
 
 
 def fold_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CountModel(spark, data_dir).folds.select("gene", "log2_fold_change", "lfc_se", "converged")
+    return CountModel(prepared_matrix(spark, data_dir)).folds.select("gene", "log2_fold_change", "lfc_se", "converged")
 
 
 def cooks_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CountModel(spark, data_dir).folds.select("gene", "max_cooks", "cooks_outlier", "refitted")
+    return CountModel(prepared_matrix(spark, data_dir)).folds.select(
+        "gene", "max_cooks", "cooks_outlier", "refitted", "untestable")
 
 
 def differential_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DE table between cases and controls: fold changes, Wald p-values, adjusted p-values."""
-    return CountModel(spark, data_dir).results().select(
+    return CountModel(prepared_matrix(spark, data_dir)).results().select(
         "gene", "base_mean", "log2_fold_change", "lfc_se", "stat", "pvalue", "padj")
 
 
 def enrichment_inputs(spark: SparkSession, data_dir: str, restrict: bool = True):
     """(ranking, gene sets, kept sets): the ranking uses DE-significant genes unless ``restrict`` is off."""
-    model = CountModel(spark, data_dir)
+    model = CountModel(prepared_matrix(spark, data_dir))
     combined = mx.combine_cohorts(model.prepared, False)
     if restrict:
         sig = materialize(de.significant_genes(model.results()))

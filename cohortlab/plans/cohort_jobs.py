@@ -226,16 +226,24 @@ def knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute(materialize(_study(spark, data_dir).gene_matrix()))
 
 
-def prepared_stages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The three preparation stages, each cut from its lineage once."""
-    st = _study(spark, data_dir)
-    collapsed = materialize(st.gene_matrix())
+def preparation(matrix: DataFrame, controls: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The three preparation stages of a gene matrix, each cut from its lineage once.
+
+    ``controls`` lists the control samples to keep; without it all are kept.
+    """
+    collapsed = materialize(matrix)
     aligned = materialize(mx.align_cohorts(collapsed))
-    chosen = mx.keep_control_samples(aligned, st.chosen_controls())
+    chosen = aligned if controls is None else materialize(mx.keep_control_samples(aligned, controls))
     prepared = materialize(normalize.log2_if_needed(impute(chosen, keep_empty_samples=True)))
     return {"collapsed": collapsed, "aligned": aligned, "prepared": prepared}
 
 
+def prepared_stages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Preparation of the delivered probe cells, with the control samples of the chosen tissue."""
+    st = _study(spark, data_dir)
+    return preparation(st.gene_matrix(), st.chosen_controls())
+
+
 def prepared_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_stages(spark, data_dir)["prepared"]
 

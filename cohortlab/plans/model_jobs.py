@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import matrix as mx
 from cohortlab.operators import metrics, models, normalize, sampling, vectors
+from cohortlab.operators.forest_tuning import candidate_accuracy
 from cohortlab.plans.cohort_jobs import prepared_matrix
 from cohortlab.session import materialize
 
@@ -27,7 +30,12 @@ def classifier_vectors(spark: SparkSession, data_dir: str, clip: bool = True,
     """
     if prepared is None:
         prepared = prepared_matrix(spark, data_dir)
-    z = normalize.zscore_genes(normalize.log2_if_needed(prepared))
+    return standardised_vectors(normalize.log2_if_needed(prepared), clip)
+
+
+def standardised_vectors(matrix: DataFrame, clip: bool = True) -> DataFrame:
+    """Per-sample vectors of a log-scale matrix, genes z-scored within each cohort."""
+    z = normalize.zscore_genes(matrix)
     if clip:
         comb = mx.combine_cohorts(z, False).withColumnRenamed("condition", "cohort")
         z = comb.select("cohort", "gene", "sample_id", "sample_ord", "value")
@@ -35,38 +43,59 @@ def classifier_vectors(spark: SparkSession, data_dir: str, clip: bool = True,
 
 
 class ForestRun:
-    """Split, oversample, project to 2 components and fit the forest, reusing each stage."""
+    """Oversample, project to 2 components and fit the forest, reusing each stage."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, seed: int = 42):
-        vecs = classifier_vectors(spark, data_dir, clip=True)
-        split = sampling.random_split(vecs, 0.2, seed)
-        both = vecs.join(split.select("sample_id", "split"), "sample_id")
-        self.train = materialize(both.where(F.col("split") == "train").drop("split"))
-        self.test = materialize(both.where(F.col("split") == "test").drop("split"))
-        self.resampled = materialize(models.smote(self.train, 5, seed))
-        self.pca_model, self.train_2d, self.test_2d = models.pca_project(self.resampled, self.test, 2)
-        self.train_2d = materialize(self.train_2d)
-        self.test_2d = materialize(self.test_2d)
-        self._model = None
-
-    @property
+    def __init__(self, train: DataFrame, test: DataFrame, seed: int = 42):
+        self.seed = seed
+        self.resampled = materialize(models.smote(train, 5, seed))
+        _, train_2d, test_2d = models.pca_project(self.resampled, test, 2)
+        self.train_2d = materialize(train_2d)
+        self.test_2d = materialize(test_2d)
+
+    @cached_property
     def model(self):
-        if self._model is None:
-            self._model = models.forest().fit(self.train_2d)
-        return self._model
+        return models.forest().fit(self.train_2d)
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """Cross-validated accuracy of every setting of the grid, one marked best."""
+        folds = sampling.stratified_folds(self.train_2d.select("sample_id", "label"), 5, self.seed)
+        rows = self.train_2d.select("sample_id", "label", vector_to_array("pca").alias("features"))
+        return materialize(candidate_accuracy(rows, folds, seed=self.seed))
+
+    @cached_property
+    def tuned_model(self):
+        """The forest fitted on all training rows with the best settings."""
+        best = self.candidates.where("best").first()
+        return models.forest(best["num_trees"], best["max_depth"], best["min_leaf"], 2,
+                             best["max_features"], self.seed).fit(self.train_2d)
 
     def scores(self) -> DataFrame:
         return models.forest_scores(self.model, self.train_2d, "train").unionByName(
             models.forest_scores(self.model, self.test_2d, "test"))
 
+    def tuned_scores(self) -> DataFrame:
+        return models.forest_scores(self.tuned_model, self.test_2d, "test", "forest_tuned")
+
+
+def split_forest(vecs: DataFrame, seed: int = 42) -> ForestRun:
+    """A forest run on a random 80/20 split of sample vectors."""
+    both = vecs.join(sampling.random_split(vecs, 0.2, seed).select("sample_id", "split"), "sample_id")
+    return ForestRun(materialize(both.where("split = 'train'").drop("split")),
+                     materialize(both.where("split = 'test'").drop("split")), seed)
+
+
+def _forest(spark: SparkSession, data_dir: str) -> ForestRun:
+    return split_forest(classifier_vectors(spark, data_dir))
+
 
 def smote(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = ForestRun(spark, data_dir)
+    run = _forest(spark, data_dir)
     return run.resampled.select("sample_id", "label", "features")
 
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = ForestRun(spark, data_dir)
+    run = _forest(spark, data_dir)
 
     def flat(df, split):
         arr = vector_to_array("pca")
@@ -77,29 +106,29 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fitted tree: its index, depth and node count."""
-    run = ForestRun(spark, data_dir)
+    run = _forest(spark, data_dir)
     trees = [(i, t.depth, t.numNodes) for i, t in enumerate(run.model.trees)]
     return spark.createDataFrame(trees, "tree int, depth int, num_nodes int")
 
 
 def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ForestRun(spark, data_dir).scores()
+    return _forest(spark, data_dir).scores()
 
 
 def forest_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest predictions of training and test samples with the per-split metrics beside them."""
-    scores = materialize(ForestRun(spark, data_dir).scores())
+    scores = materialize(_forest(spark, data_dir).scores())
     return scores.join(metrics.binary_metrics(scores), ["model", "split"]).join(
         metrics.roc_auc(scores), ["model", "split"])
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validated accuracy of every grid candidate, the best marked."""
-    run = ForestRun(spark, data_dir)
-    folds = sampling.stratified_folds(run.train_2d.select("sample_id", "label"), 5, 42)
-    best, table = models.grid_search(run.train_2d, folds, 2)
-    top = table.agg(F.max("cv_accuracy")).first()[0]
-    return table.withColumn("best", F.col("cv_accuracy") == F.lit(top))
+    """Cross-validated accuracy of every grid candidate; the best one refitted and tested."""
+    run = _forest(spark, data_dir)
+    if run.candidates.isEmpty():
+        return run.candidates.withColumn("test_accuracy", F.lit(None).cast("double"))
+    tested = metrics.binary_metrics(run.tuned_scores()).select(F.col("accuracy").alias("test_accuracy"))
+    return run.candidates.join(F.broadcast(tested), F.col("best"), "left")
 
 
 def sample_pca(spark: SparkSession, data_dir: str) -> DataFrame:
