@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.arrays import LOWER, SPACE, mix, text_slices
 from cohortlab.session import materialize, ship_library
 
 FEATURES = 1 << 16
-# Labelled documents are used up to this many per language, in the order of a hash of their text.
+# About this many different labelled texts teach each language, chosen by a hash of the text.
 TRAINING_TEXTS = 5000
+COUNTING_TASKS = 16
 # Pages that a wider group counts for in the prior of a narrower one.
 PRIOR_WEIGHT = 5.0
 # Trigrams overlap, so a text counts as this share of its trigrams, and as this many at most.
@@ -42,20 +43,34 @@ def _trigrams(column: pa.Array):
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
     """(languages, log probability of each feature in each language) from labelled documents."""
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).dropna()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    sample = labelled.withColumn("place", place).where(F.col("place") <= TRAINING_TEXTS).select("lang", "text")
-
-    def count(table):
-        total = np.zeros(FEATURES, np.int64)
-        for _, _, features in _trigrams(table.column("text")):
-            total += np.bincount(features, minlength=FEATURES)
-        return pa.table({"lang": table.column("lang")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    rows = sorted(sample.groupBy("lang").applyInArrow(count, "lang string, counts binary").collect())
-    if not rows:
+    labelled = labelled.withColumn("hash", F.xxhash64("text"))
+    known = labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))  # one row per language
+    drawn = F.pmod("hash", F.lit(1 << 31)) / float(1 << 31) * F.col("texts") < TRAINING_TEXTS
+    # Copies share a hash; they collapse before the shuffle.
+    sample = labelled.join(F.broadcast(known), "lang").where(drawn).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+
+    def count(batches):
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            names = batch.column("lang").dictionary_encode()
+            codes = names.indices.to_numpy().astype(np.int64)
+            for first, offsets, features in _trigrams(batch.column("text")):
+                n = np.diff(offsets)
+                place = np.repeat(codes[first:first + len(n)], n) * FEATURES + features
+                found = np.bincount(place, minlength=len(names.dictionary) * FEATURES).reshape(-1, FEATURES)
+                for lang, row in zip(names.dictionary.to_pylist(), found):
+                    totals[lang] = totals.get(lang, 0) + row
+        if totals:
+            yield pa.RecordBatch.from_pydict({"lang": list(totals), "counts": [t.tobytes() for t in totals.values()]})
+
+    summed: dict[str, np.ndarray] = {}
+    for r in sample.coalesce(COUNTING_TASKS).select("lang", "text").mapInArrow(count, "lang string, counts binary").collect():
+        summed[r["lang"]] = summed.get(r["lang"], 0) + np.frombuffer(r["counts"], np.int64)
+    languages = sorted(summed)
+    if not languages:
         raise ValueError("no labelled documents to learn languages from")
-    counts = np.stack([np.frombuffer(r["counts"], np.int64) for r in rows]) + 0.1
-    return [r["lang"] for r in rows], np.log(counts / counts.sum(1, keepdims=True))
+    counts = np.stack([summed[lang] for lang in languages]) + 0.1
+    return languages, np.log(counts / counts.sum(1, keepdims=True))
 
 
 def _visible(html: Column) -> Column:

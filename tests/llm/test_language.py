@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.llm.language import identify
+from cohortlab.llm.language import fit, identify
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -39,3 +39,10 @@ def test_evidence_beyond_the_text(spark):
 def test_no_labels(spark):
     with pytest.raises(ValueError):
         identify(spark.createDataFrame([], "page_id long, url string, html string"), spark.createDataFrame([], "text string, lang string"))
+
+
+def test_copies_and_row_order_teach_nothing(spark):
+    texts = [("the house and the garden", "en"), ("das haus", "de"), ("der garten", "de"), ("", "fr")]
+    once, often = (spark.createDataFrame(rows, "text string, lang string") for rows in (texts, texts[::-1] + texts[1:2] * 50))
+    (names, table), (again, same) = fit(once), fit(often)
+    assert names == again == ["de", "en", "fr"] and (table == same).all()
