@@ -30,6 +30,7 @@ PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "ul", "ol",
 BLOCKS = PARAGRAPHS | {"address", "article", "aside", "body", "center", "dd", "details", "dialog", "div", "dt", "fieldset",
                        "figcaption", "footer", "form", "header", "hr", "legend", "li", "main", "menu", "nav", "section",
                        "summary", "caption", "tr", "html"}
+ROW_PARENTS = {"table", "thead", "tbody", "tfoot", "tr"}
 # A start tag ends these open elements, unless one of the second set lies between.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -163,6 +164,8 @@ def render(root: Node) -> str:
     """The visible text of a tree. Elements are entered and left in a loop, so depth is no limit."""
     flow, preformatted = Flow(), 0
     tables: list[tuple[Flow, list]] = []
+    # The flow around each open cell, which goes on when the cell ends, and the cell's place in its row.
+    cells: list[tuple[Flow, list[str]]] = []
     counters: list[int | None] = []
     steps: list[tuple[object, bool]] = [(root, False)]
     while steps:
@@ -199,16 +202,22 @@ def render(root: Node) -> str:
             elif tag == "tr" and tables:
                 tables[-1][1].append([])
             elif cell:
+                rows = tables[-1][1]
+                if not rows:
+                    rows.append([])
+                rows[-1].append([])
+                flow.block(1)
+                cells.append((flow, rows[-1][-1]))
                 flow = Flow()
             steps.append((node, True))
-            steps.extend((child, False) for child in reversed(node.children))
+            # White space between rows and cells is never shown, not even in preformatted text.
+            steps.extend((child, False) for child in reversed(node.children)
+                         if not (tag in ROW_PARENTS and preformatted and isinstance(child, str) and not child.strip(" \t\n\r\f")))
             continue
         if cell:
-            outer, rows = tables[-1]
-            if not rows:
-                rows.append([])
-            rows[-1].append(flow.result())
-            flow = Flow()
+            outer, lines = cells.pop()
+            lines.extend(flow.result())
+            flow = outer
         elif tag == "table":
             loose, (flow, rows) = flow.result(), tables.pop()
             for line in [*loose, *_laid_out(rows)]:

@@ -12,6 +12,11 @@ CASES = [
     ("<pre>a  b\n  c</pre>d", "a  b\n  c\n\nd"),
     ("a < b <p title='1 > 0'>c", "a < b\n\nc"),
     ("<table><tr><td>a<table><tr><td>1<td>2</table><td>b</table>", "a     b\n1  2"),
+    ("<table><caption>Prices <b>2020</b></caption><tr><td>a</table>", "Prices 2020\na"),
+    ("<table>x<tr><td>a</td>y<td>b</td></tr>z<tr><td>c</table>", "x\ny\nz\na  b\nc"),
+    ("<table><td>a<tr><td>b</table>", "a\nb"),
+    ("<table><li><td>a</td>b</table>", "- b\na"),
+    ("<pre><table>\n<tr>\n<td>a</td>\n<td>b</td></tr>\n</table></pre>", "a  b"),
     ("</div></p>x</table>", "x"),
     ("", ""), ("<p>", ""), ("<!--", ""), ("<a href='", "<a href='"),
 ]
