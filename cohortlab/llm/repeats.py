@@ -7,6 +7,10 @@ of text are worth sending. Stretches with the same anchor meet in one place,
 where an operator's own method finds the equal windows among them. A stretch
 that many documents share is reduced to its first occurrence per slice of
 documents before it is sent, so no place receives one row per copy.
+
+An anchor inside a very common passage has a different stretch in every
+document, as the text around the passage differs. Stretches of such anchors are
+split into their windows, each of which meets only its equals.
 """
 
 from __future__ import annotations
@@ -21,8 +25,13 @@ from pyspark.sql import functions as F
 from cohortlab.llm import key_filter
 from cohortlab.llm.arrays import (BYTE_SYMBOLS, SliceHash, mix, ranges, text_slices, whole_groups, window_anchors,
                                   word_hashes, words)
-from cohortlab.session import ship_library
+from cohortlab.session import materialize, ship_library
 
+# Anchors with more occurrences than this are split, which bounds the stretches that one place holds.
+GROUP_ROWS = 1 << 13
+CROWDED_BITS = 1 << 24
+# Values of ``lead`` for rows without a stretch: windows known to be repeated, and a window that meets its equals.
+REPEATED, SINGLE = -1, -2
 ROW = "key long, id long, start long, lead int, count int, stretch binary"
 
 
@@ -95,11 +104,46 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int, key
             keys, n = np.unique(np.concatenate(keys or [np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
 
+    def known(doc, start, end):
+        """Rows for windows that cover these symbols and need no more comparison."""
+        return pa.RecordBatch.from_pydict({
+            "key": mix(doc.astype(np.uint64) + start.astype(np.uint64)).view(np.int64), "id": doc, "start": start,
+            "lead": np.full(len(doc), REPEATED, np.int32), "count": (end - start - window + 1).astype(np.int32),
+            "stretch": pa.array([b""] * len(doc), pa.binary())})
+
+    def singles(symbols, doc, start, at):
+        """One row per distinct window, keyed by all its symbols, with its places in the first document that has it.
+
+        Before the places stands the hash of one half, which tells windows apart whose keys are equal by chance.
+        """
+        half = mix(symbols.hashes(at, window // 2))
+        key = mix(half + symbols.hashes(at + window // 2, window - window // 2))
+        keep, repeated = later_copies(key, doc, start, by_words)
+        kept = np.flatnonzero(keep)
+        kept = kept[np.lexsort((start[kept], key[kept]))]
+        new = np.flatnonzero(np.concatenate([[True], key[kept[1:]] != key[kept[:-1]]]))
+        places, heads = np.diff(np.append(new, len(kept))), kept[new]
+        values = np.insert(start[kept], new, half[heads].view(np.int64))
+        ends = 8 * np.cumsum(places + 1)
+        yield pa.RecordBatch.from_pydict({
+            "key": key[heads].view(np.int64), "id": doc[heads], "start": start[heads],
+            "lead": np.full(len(heads), SINGLE, np.int32), "count": places.astype(np.int32),
+            "stretch": _binary(values.view(np.uint8), ends - 8 * (places + 1), ends)})
+        if repeated.any():
+            spans = _joined(doc[repeated], start[repeated], start[repeated] + window)
+            yield known(spans["id"], spans["start"], spans["end"])
+
     def send(batches):
         for batch in batches:
             ids = batch.column(1).to_numpy()
             for symbols, first_row, row, anchor, key, first, count in anchors(batch.column(0)):
-                hit = np.flatnonzero(key_filter.passes(wanted.value, key))
+                hit = key_filter.passes(wanted.value, key)
+                split = np.flatnonzero(hit & key_filter.passes(crowded.value, key))
+                if len(split):
+                    at, of = ranges(first[split], count[split]), np.repeat(row[split], count[split])
+                    yield from singles(symbols, ids[first_row + of], at - symbols.offsets[of], at)
+                    hit[split] = False
+                hit = np.flatnonzero(hit)
                 if not len(hit):
                     continue
                 row, anchor, key, first, count = (x[hit] for x in (row, anchor, key, first, count))
@@ -113,19 +157,24 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int, key
                     "lead": lead[keep].astype(np.int32), "count": count[keep].astype(np.int32),
                     "stretch": _binary(symbols.data, begin, end)})
                 if repeated.any():
-                    n = int(repeated.sum())
-                    doc, start = doc[repeated], start[repeated]
-                    yield pa.RecordBatch.from_pydict({
-                        "key": mix(doc.astype(np.uint64) + start.astype(np.uint64)).view(np.int64), "id": doc,
-                        "start": start, "lead": np.full(n, -1, np.int32), "count": count[repeated].astype(np.int32),
-                        "stretch": pa.array([b""] * n, pa.binary())})
+                    yield known(doc[repeated], start[repeated], (start + length)[repeated])
 
     def match(batches):
         for table in whole_groups(batches, "key"):
             table = table.combine_chunks()
             key, doc, start, lead, count = (table.column(c).to_numpy() for c in ("key", "id", "start", "lead", "count"))
-            found = [(doc[lead < 0], start[lead < 0], count[lead < 0].astype(np.int64))]
+            done = lead == REPEATED
+            found = [(doc[done], start[done], count[done].astype(np.int64))]
             _, group, size = np.unique(key, return_inverse=True, return_counts=True)
+            rows = np.flatnonzero((lead == SINGLE) & (size[group] > 1))
+            if len(rows):
+                _, offsets, data = next(_one_slice(table.column("stretch").take(pa.array(rows))))
+                values, heads = np.frombuffer(data.tobytes(), np.int64), offsets[:-1] // 8
+                label = mix(values[heads].view(np.uint64) + group[rows].astype(np.uint64))
+                _, repeated = later_copies(label, doc[rows], start[rows], by_words)
+                places = count[rows][repeated].astype(np.int64)
+                found.append((np.repeat(doc[rows][repeated], places), values[ranges(heads[repeated] + 1, places)],
+                              np.ones(int(places.sum()), np.int64)))
             rows = np.flatnonzero((lead >= 0) & (size[group] > 1))
             if len(rows):
                 _, offsets, data = next(_one_slice(table.column("stretch").take(pa.array(rows))))
@@ -146,8 +195,10 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int, key
             doc, start, count = (np.concatenate(x) for x in zip(*found))
             yield pa.RecordBatch.from_pydict(_joined(doc, start, start + count + window - 1))
 
-    repeated = (texts.mapInArrow(count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"))
+    repeated = materialize(texts.mapInArrow(count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+                           .where("n > 1").select("key", (F.col("n") > GROUP_ROWS).alias("crowded")))
     wanted = key_filter.build(repeated, "key", filter_bits)
+    crowded = key_filter.build(repeated.where("crowded"), "key", min(filter_bits, CROWDED_BITS))
     return (texts.mapInArrow(send, ROW).repartition("key").sortWithinPartitions("key")
             .mapInArrow(match, "id long, start long, end long"))
 

@@ -1,7 +1,12 @@
 import random
 
-from cohortlab.llm.byte_repeats import remove_repeated_bytes
-from cohortlab.llm.word_repeats import remove_repeated_passages
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from cohortlab.llm import repeats
+from cohortlab.llm.byte_repeats import equal_strings, remove_repeated_bytes
+from cohortlab.llm.word_repeats import deep_nodes, remove_repeated_passages
 from tests.llm.samples import WORD, random_words
 
 
@@ -69,6 +74,31 @@ def test_repeated_passages_match_brute_force(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("size, key_length, by_words, classes", [(50, 8, True, deep_nodes), (100, 24, False, equal_strings)])
+def test_common_passage_is_not_held_in_one_place(spark, monkeypatch, size, key_length, by_words, classes):
+    """A passage of all documents, each with its own text around it, in few rows a place and with the same result."""
+    rng = random.Random(5)
+    shared = " ".join(random_words(rng, 70))
+    rows = [(i, " ".join([*random_words(rng, 60), shared, *random_words(rng, 60)])) for i in range(300)]
+    rows += [(300 + i, " ".join(["a b c"] * 60)) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+
+    def watched(symbols, starts, bucket):
+        assert np.unique(bucket, return_counts=True)[1].max() <= 40
+        return classes(symbols, starts, bucket)
+
+    monkeypatch.setattr(repeats, "GROUP_ROWS", 40, raising=False)
+    found = repeats.repeated_spans(docs, "doc_id", "text", size, key_length, by_words, watched)
+    got = {r.id: repeats.merge(r.spans, 1 << 40) for r in found.groupBy("id").agg(
+        F.collect_list(F.struct("start", "end")).alias("spans")).collect()}
+    seen, want = set(), {}
+    for i, text in rows:
+        gone = [False, *cut(WORD.findall(text) if by_words else text.encode(), size, seen, by_words), False]
+        edges = [k for k in range(len(gone) - 1) if gone[k] != gone[k + 1]]
+        want[i] = list(zip(edges[::2], edges[1::2]))
+    assert len(got) > 300 and got == {i: w for i, w in want.items() if w}
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_bytes(empty).collect() == [] == remove_repeated_passages(empty).collect()
