@@ -19,10 +19,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.arrays import LOWER, ranges, shingles, text_slices, word_hashes, words
+from cohortlab.llm.arrays import ranges, shingles, text_slices, word_hashes, words
 from cohortlab.session import ship_library
 
 SHINGLE_WORDS = 5
@@ -47,7 +47,7 @@ def fingerprints(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) ->
 
 
 class Index:
-    """Benchmark items by shingle and by fingerprint block."""
+    """Benchmark items by shingle and by fingerprint block; all texts are expected in lower case."""
 
     def __init__(self, texts: list[str]):
         found = [(at, hashes) for _, hashes, at, _ in _slices(pa.array(texts, pa.string()))]
@@ -106,7 +106,6 @@ def weighted_jaccard(a: Counter, b: Counter) -> float:
 
 def _slices(column):
     for first_row, offsets, data in text_slices(column):
-        data = LOWER[data]
         starts, ends, word_offsets = words(offsets, data)
         yield first_row, *shingles(word_hashes(data, starts, ends), word_offsets, SHINGLE_WORDS), word_offsets
 
@@ -123,10 +122,15 @@ def _index(texts: Broadcast) -> Index:
     return _indexes[key]
 
 
+def _one_case(text_col: str) -> Column:
+    """The text in lower case in any script; 'ß' is written 'SS' in capitals, so it counts as 'ss'."""
+    return F.replace(F.lower(F.col(text_col).cast("string")), F.lit("ß"), F.lit("ss"))
+
+
 def _parts(benchmark: DataFrame, id_col: str | None, text_col: str):
     """The benchmark in parts of bounded size: (ids, broadcast texts)."""
     items = benchmark.where(F.col(text_col).isNotNull()).select(
-        (F.col(id_col) if id_col else F.lit(None)).alias("id"), F.col(text_col).cast("string").alias("text"))
+        (F.col(id_col) if id_col else F.lit(None)).alias("id"), _one_case(text_col).alias("text"))
     size = items.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("b")).first()
     parts = max(1, math.ceil(max(size["n"] / PART_ITEMS, size["b"] / PART_BYTES)))
     for part in range(parts):
@@ -138,12 +142,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(document id, item id, first_word, similarity) for every benchmark item that a document holds.
 
-    Texts are compared in lower case (A-Z) by five-word shingles; an item with
+    Texts are compared without regard to case by five-word shingles; an item with
     fewer words is found only where it is the whole text. Null texts hold and
     are nothing. Repeated rows are reported once each. Other columns are not read.
     """
     ship_library(docs.sparkSession)
-    texts = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).alias("id"))
+    texts = docs.select(_one_case(text_col).alias("text"), F.col(id_col).alias("id"))
     id_type, item_type = texts.schema["id"].dataType, benchmark.schema[item_col].dataType
     schema = f"id {id_type.simpleString()}, item {item_type.simpleString()}, first_word long, similarity double"
 
@@ -175,10 +179,10 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
             index = _index(shared)
             for batch in batches:
                 clean = np.ones(batch.num_rows, bool)
-                clean[[row for row, *_ in index.matches(batch.column(text_col))]] = False
-                yield batch.filter(pa.array(clean))
+                clean[[row for row, *_ in index.matches(batch.column(batch.num_columns - 1))]] = False
+                yield batch.select(list(range(batch.num_columns - 1))).filter(pa.array(clean))
         return keep
 
     for _, shared in _parts(benchmark, None, item_text_col):
-        docs = docs.mapInArrow(keeper(shared), docs.schema)
+        docs = docs.select("*", _one_case(text_col).alias("text in one case")).mapInArrow(keeper(shared), docs.schema)
     return docs

@@ -53,6 +53,16 @@ def test_leaks_match_brute_force(spark, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {i for i, _ in want}
 
 
+def test_capitals_of_any_script(spark):
+    items = ["Où êtes-vous né, près de la forêt où l'été était déjà passé à côté?",
+             "Die größte Straße führt über schöne Hügel, später müssen Gäste zu Fuß gehen.",
+             "Река поднялась ночью, и утром нижние поля были уже под водой."]
+    docs = spark.createDataFrame([(i, f"a b {t.upper()} c") for i, t in enumerate(items)], "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert sorted(map(tuple, find_leaks(docs, bench).collect())) == [(i, i, 2, 1.0) for i in range(3)]
+    assert drop_leaks(docs, bench).collect() == []
+
+
 def test_index_finds_every_fingerprint_within_the_radius():
     rng = np.random.default_rng(2)
     index = decontaminate.Index([" ".join(random_words(random.Random(i), 30)) for i in range(300)])
