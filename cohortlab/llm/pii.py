@@ -21,6 +21,9 @@ HONORIFICS = {
     "m": ["Mr", "Monsieur", "Herr", "Señor", "Sr", "Господин"],
     "f": ["Mrs", "Ms", "Miss", "Madame", "Mme", "Frau", "Señora", "Sra", "Госпожа"],
 }
+# Titles that say nothing about gender; the given name does, if there is one.
+NEUTRAL_TITLES = ["Dr", "Doctor", "Professor", "Prof", "Mx", "Доктор", "Профессор"]
+# Surrogates are drawn from these names.
 GIVEN_NAMES = {
     ("m", "latin"): ["James", "John", "Robert", "Michael", "David", "Thomas", "Daniel", "Peter", "Carlos", "Pierre",
                      "Hans", "Luis", "Paul", "Martin", "Andreas", "Miguel"],
@@ -29,25 +32,47 @@ GIVEN_NAMES = {
     ("m", "cyrillic"): ["Иван", "Алексей", "Дмитрий", "Сергей", "Михаил", "Николай", "Павел", "Андрей"],
     ("f", "cyrillic"): ["Анна", "Мария", "Елена", "Ольга", "Наталья", "Татьяна", "Ирина", "Светлана"],
 }
+# Further names that are recognised; names that are also common words or places are left out.
+KNOWN_NAMES = {
+    "m": """William Richard Joseph Charles Christopher Matthew Anthony Donald Steven Andrew Kenneth Joshua Kevin Brian George Timothy
+        Ronald Edward Jason Jeffrey Ryan Jacob Nicholas Gary Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory
+        Alexander Patrick Jack Dennis Henry Oliver Harry Noah Liam Ethan Lucas Simon Philip Jean Jacques François Michel Philippe
+        Nicolas Antoine Julien Louis Jürgen Klaus Wolfgang Stefan Günter Karl Heinrich Friedrich Matthias Juan José Antonio Javier
+        Manuel Francisco Alejandro Fernando Jorge Pedro Diego Marco Giovanni Luca Ahmed Mohammed Muhammad Ali Omar Raj Wei
+        Александр Владимир Виктор Юрий Борис Пётр Олег Игорь Максим Василий""".split(),
+    "f": """Emily Patricia Jennifer Elizabeth Barbara Jessica Karen Lisa Nancy Betty Sandra Margaret Ashley Kimberly Donna Michelle Carol
+        Amanda Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Pamela Nicole Samantha Katherine
+        Christine Helen Rachel Carolyn Janet Catherine Maria Heather Diane Olivia Julie Hannah Sophie Sophia Isabella Alice Chloe Lucy
+        Camille Nathalie Isabelle Sylvie Hélène Céline Élodie Ursula Petra Sabine Katrin Greta Heike Lucía Ana Pilar Rosa Teresa
+        Beatriz Marta Giulia Chiara Fatima Aisha Priya Mei Екатерина Юлия Людмила Галина Надежда Дарья Ксения""".split(),
+}
 SYLLABLES = {
     "latin": ["bar", "den", "fal", "gor", "hel", "kin", "lam", "mor", "nes", "pol", "ras", "sel", "tor", "vin", "wes", "zan"],
     "cyrillic": ["бар", "ден", "вал", "гор", "лен", "кин", "лам", "мор", "нес", "пол", "рас", "сел", "тор", "вин", "дан", "зан"],
 }
 ALPHABETS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "hex": "abcdef"}
 
-_ALL_HONORIFICS = "|".join(h for names in HONORIFICS.values() for h in names)
-_ALL_GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names)
+_TITLES = "|".join([h for names in HONORIFICS.values() for h in names] + NEUTRAL_TITLES)
+_ALL_GIVEN = "|".join([n for names in [*GIVEN_NAMES.values(), *KNOWN_NAMES.values()] for n in names])
+_HEX = "[0-9A-Fa-f]"
+_LABEL = r"(?:password|passwd|passphrase|pwd|secret|api[_-]?key|token)"
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)++\p{L}{2,}+",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{L}\p{N}]|\.\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
+    "ipv6": rf"(?:(?:{_HEX}{{1,4}}:){{7}}{_HEX}{{1,4}}|(?=[A-Fa-f:]*\d)[23Ff]{_HEX}{{3}}(?::{_HEX}{{1,4}}){{0,5}}::"
+            rf"(?:{_HEX}{{1,4}}(?::{_HEX}{{1,4}}){{0,5}})?)(?![\p{{L}}\p{{N}}:])",
+    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+             r"|[2-9]\d{2} [2-9]\d{2}[ .-]\d{4}|0[1-9](?:[ .-]\d{2}){4})(?!\d)",
     "ssn": r"\d{3}-\d{2}-\d{4}(?!\d)",
     "card": r"\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "key": r"(?:AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,})(?![\p{L}\p{N}])",
     "hex": r"(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![\p{L}\p{N}])",
-    "password": r"(?i)(?<=password=|passwd=|secret=|api_key=|token=)[^\s\"'&,;<>]{6,}+(?-i)",
-    "name": rf"(?:(?:{_ALL_HONORIFICS})\.? (?:\p{{Lu}}\p{{Ll}}+ )?|(?:{_ALL_GIVEN}) )\p{{Lu}}\p{{Ll}}+(?!\p{{L}})",
+    # After a colon or a space a bare word may be prose ("password: required"), so it needs a digit there or quotes.
+    "password": r"(?i)(?:(?<=password=|passwd=|secret=|api_key=|token=)[^\s\"'&,;<>]{6,}+"
+                rf"|(?<=[:=] {{0,2}}[\"']?)(?<={_LABEL}[\"']? {{0,2}}[:=] {{0,2}}[\"']?)(?=(?:[^\s\p{{L}}\p{{N}}]*[\p{{L}}\p{{N}}]){{4}})"
+                r"(?:(?<=[\"'])[^\s\"'<>]{6,}+(?=[\"'])|(?=[^\s\d\"'&,;<>]*\d)[^\s\"'&,;<>]{6,}+))(?-i)",
+    "name": rf"(?=\p{{Lu}})(?:(?:(?:{_TITLES})\.? )+(?:\p{{Lu}}\p{{Ll}}+ )?|(?:{_ALL_GIVEN}) )\p{{Lu}}\p{{Ll}}+(?!\p{{L}})",
 }
 # A value begins where no word is under way, which also spares the scan of every word's inner letters.
 ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
@@ -95,7 +120,7 @@ def _checksum(digits: Column) -> Column:
 def _value(kind: Column, mention: Column) -> Column:
     """What a mention stands for, however it is written."""
     plain = F.lower(F.regexp_replace(mention, r"[^\p{L}\p{N}]", ""))
-    return (F.when(kind.isin("email", "ip"), F.lower(mention)).when(kind == "phone", F.right(plain, F.lit(10)))
+    return (F.when(kind.isin("email", "ip", "ipv6"), F.lower(mention)).when(kind == "phone", F.right(plain, F.lit(10)))
             .when(kind == "name", F.lower(F.regexp_extract(mention, r"(\p{L}+)$", 1))).otherwise(plain))
 
 
@@ -116,6 +141,7 @@ def _candidate(kind: Column, value: Column, key: str, draw: Column) -> Column:
     key_value = F.concat(F.regexp_extract(value, r"^(akia|gh[pousr]|sk|)", 1), F.substr(
         drawn, F.char_length(F.regexp_extract(value, r"^(akia|gh[pousr]|sk|)", 1)) + 1))
     return (F.when(kind == "email", email).when(kind == "ip", F.array_join(octets, "."))
+            .when(kind == "ipv6", F.concat(F.lit("2001:db8:"), F.regexp_replace(F.left(seed, F.lit(24)), "(.{4})(?=.)", "$1:")))
             .when(kind == "card", F.concat(card, last.cast("string"))).when(kind == "hex", _redrawn(value, seed, "hex"))
             .when(kind == "key", key_value).when(kind == "name", surname)
             .when(kind == "iban", F.concat(F.left(value, F.lit(2)), F.substr(drawn, F.lit(3)))).otherwise(drawn))
@@ -152,14 +178,14 @@ def _written(kind: Column, mention: Column, surrogate: Column, key: str) -> Colu
         return F.when(~F.regexp_like(c, F.lit(r"[\p{L}\p{N}]")) | (rest > F.char_length(surrogate)), c).when(
             F.regexp_like(c, F.lit(r"\p{Lu}")), F.upper(new)).otherwise(new)
     same_case = F.when(mention == F.upper(mention), F.upper(surrogate)).otherwise(surrogate)
-    title = F.regexp_extract(mention, rf"^((?:{_ALL_HONORIFICS})\.? )?", 0)
+    title = F.regexp_extract(mention, rf"^(?:(?:{_TITLES})\.? )*", 0)
     given = F.regexp_extract(F.substr(mention, F.char_length(title) + 1), r"^(\p{L}+) ", 1)
-    female = F.regexp_like(title, F.lit("^(" + "|".join(HONORIFICS["f"]) + r")\b")) | (
-        (title == "") & given.isin(GIVEN_NAMES["f", "latin"] + GIVEN_NAMES["f", "cyrillic"]))
+    says_male, says_female = (F.regexp_like(title, F.lit(rf"(^| )({'|'.join(HONORIFICS[g])})\.? ")) for g in "mf")
+    female = says_female | (~says_male & given.isin(GIVEN_NAMES["f", "latin"] + GIVEN_NAMES["f", "cyrillic"] + KNOWN_NAMES["f"]))
     seed = F.xxhash64(F.lit(key), given)
     new_given = _by_script(mention, lambda s: F.when(female, _pick(GIVEN_NAMES["f", s], seed)).otherwise(_pick(GIVEN_NAMES["m", s], seed)))
     name = F.concat(title, F.when(given == "", F.lit("")).otherwise(F.concat(new_given, F.lit(" "))), F.initcap(surrogate))
-    return (F.when(kind.isin("email", "ip"), same_case).when(kind == "name", name)
+    return (F.when(kind.isin("email", "ip", "ipv6"), same_case).when(kind == "name", name)
             .otherwise(F.array_join(F.transform(F.split(mention, ""), laid), "")))
 
 
@@ -169,6 +195,11 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     ``count_col`` adds the number of replaced mentions. Null and empty texts
     stay so; repeated rows get the same text. Values and their surrogates are
     joined as tables, so neither is bounded by one machine's memory.
+
+    Not detected: names without a title whose given name is not in the lists,
+    and any given name alone; secrets without a label or a known shape; other
+    national phone formats without a country code; postal addresses and dates
+    of birth. An IPv6 address written in two ways gets two surrogates.
     """
     read = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                        F.col(f"`{text_col}`").cast("string").alias("text"))
