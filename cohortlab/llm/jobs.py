@@ -16,6 +16,7 @@ from cohortlab.llm.ngram_join import similar_groups
 from cohortlab.llm.pii import replace_personal_data
 from cohortlab.llm.quality import clean_lines
 from cohortlab.llm.token_counts import count_tokens
+from cohortlab.llm.whitening import whitened_components
 from cohortlab.llm.word_repeats import remove_repeated_passages
 from cohortlab.session import data_path
 
@@ -91,3 +92,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every web page."""
     return extract_text(spark.read.parquet(data_path(folder, "pages")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight whitened components of every embedding; a squared deviation too large for a long is NULL."""
+    return whitened_components(spark.read.parquet(data_path(folder, "embeddings"))).withColumn(
+        "deviation", F.expr("try_cast(deviation as bigint)"))
