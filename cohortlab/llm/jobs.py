@@ -12,6 +12,7 @@ from cohortlab.llm.byte_repeats import remove_repeated_bytes
 from cohortlab.llm.decontaminate import find_leaks
 from cohortlab.llm.html_text import extract_text
 from cohortlab.llm.language import identify
+from cohortlab.llm.mixing import mix_sources
 from cohortlab.llm.ngram_join import similar_groups
 from cohortlab.llm.pii import replace_personal_data
 from cohortlab.llm.quality import clean_lines
@@ -98,3 +99,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Eight whitened components of every embedding; a squared deviation too large for a long is NULL."""
     return whitened_components(spark.read.parquet(data_path(folder, "embeddings"))).withColumn(
         "deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of the sources takes."""
+    return mix_sources(_documents(spark, folder))
