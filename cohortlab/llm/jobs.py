@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.llm.alignment import align_tokens
 from cohortlab.llm.bpe import encode_texts
 from cohortlab.llm.byte_repeats import remove_repeated_bytes
 from cohortlab.llm.decontaminate import find_leaks
@@ -104,3 +105,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources takes."""
     return mix_sources(_documents(spark, folder))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary match in each document."""
+    return align_tokens(_documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
