@@ -1,6 +1,6 @@
 """A bounded bitmap of keys that tasks consult before they send rows to a shuffle.
 
-The bitmap has a fixed number of bits whatever the input size, so it can be
+The bitmap grows with the number of keys up to a fixed size, so it can be
 broadcast. It has no false negatives: a row that matters always passes, and a
 row that passes by chance is only sent in vain.
 """
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.arrays import mix
 
-FILTER_BITS = 1 << 27
+# Bits for each key, and the limits of the bitmap.
+KEY_BITS = 16
+FEWEST_BITS, MOST_BITS = 1 << 16, 1 << 31
 _BLOCK = 1 << 20
 
 
@@ -23,15 +25,20 @@ def _places(keys: np.ndarray, bits: int) -> np.ndarray:
     return (mix(keys.view(np.uint64)) & np.uint64(bits - 1)).astype(np.int64)
 
 
-def build(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> Broadcast:
-    """Broadcast a bitmap of ``bits`` bits (a power of two) over the long ``column``."""
+def build(keys: DataFrame, column: str, bits: int | None = None) -> Broadcast:
+    """Broadcast a bitmap over the long ``column``, with ``bits`` bits (a power of two) or as many as its rows ask for."""
+    if bits is None:
+        bits = min(MOST_BITS, max(FEWEST_BITS, 1 << (KEY_BITS * keys.count()).bit_length()))
     block = min(_BLOCK, bits)
 
     def fill(batches):
-        seen = np.zeros(bits, bool)
+        seen = np.zeros(bits // 8, np.uint8)
         for batch in batches:
-            seen[_places(batch.column(0).to_numpy(zero_copy_only=False), bits)] = True
-        rows = [(i, np.packbits(part).tobytes()) for i, part in enumerate(seen.reshape(-1, block)) if part.any()]
+            places = np.unique(_places(batch.column(0).to_numpy(zero_copy_only=False), bits))
+            at, first = np.unique(places >> 3, return_index=True)
+            if len(at):
+                seen[at] |= np.bitwise_or.reduceat(np.uint8(128) >> (places & 7).astype(np.uint8), first)
+        rows = [(i, part.tobytes()) for i, part in enumerate(seen.reshape(-1, block // 8)) if part.any()]
         yield pa.RecordBatch.from_pydict({"block": pa.array([r[0] for r in rows], pa.int32()),
                                           "map": pa.array([r[1] for r in rows], pa.binary())})
 

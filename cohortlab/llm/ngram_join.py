@@ -3,7 +3,8 @@
 Two documents are linked when the Jaccard similarity of their sets of
 five-word shingles is at least 0.75. Documents with equal sets form one class.
 A pair of linked classes must share one of the rarest quarter of each set's
-shingles (prefix filter), so classes that share none are never compared.
+shingles (prefix filter). A shingle that occurs once can't be shared, so a class
+with enough of those is done: only texts that are mostly found elsewhere go on.
 Classes that hang together through such shingles form a candidate group, cut
 into tiles of neighbouring set sizes. Inside a tile, hashed bitmap signatures
 bound the overlap of a pair from above by a bit count; pairs that pass are
@@ -18,16 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.llm import key_filter
+from cohortlab.llm import frequency, key_filter
 from cohortlab.llm.arrays import LOWER, mix, shingles, text_slices, word_hashes, words
 from cohortlab.llm.graph import connected_components
 from cohortlab.session import materialize, ship_library
 
 SHINGLE_WORDS = 5
-# A shingle in more than this share of the documents comes last in the prefix order.
-FREQUENT_SHARE = 1e-3
-# A size band of a tile holds about this many classes; larger ones are cut into pairs of blocks.
-TILE_CLASSES = 4096
+# A size band of a tile holds about this many classes and shingles; larger ones are cut into pairs of blocks.
+TILE_CLASSES, TILE_SHINGLES = 4096, 1 << 21
 
 
 def _document_sets(column: pa.Array):
@@ -52,18 +51,18 @@ def _new_sets(batch: pa.RecordBatch):
             yield found, print_
 
 
-def _prefixes(batches, frequent: np.ndarray):
+def _prefixes(batches, cells: np.ndarray):
     """Rows (key, class) for the shuffle, and links (leader, class) already found in the batch."""
     for batch in batches:
         keys, owners = [], []
         for found, print_ in _new_sets(batch):
             length = len(found) - (3 * len(found) + 3) // 4 + 1
-            if len(frequent):
-                place = np.searchsorted(frequent, found)
-                common = frequent[np.minimum(place, len(frequent) - 1)] == found
-                found = np.concatenate([found[~common], found[common]])
-            keys.append(found[:length])
-            owners.append(np.full(length, print_))
+            level = frequency.levels(cells, found)
+            once = np.count_nonzero(level == 0)
+            if once < length:
+                prefix = found[np.argsort(level, kind="stable")[once:length]]
+                keys.append(prefix)
+                owners.append(np.full(len(prefix), print_))
         if not keys:
             continue
         keys, owners = np.concatenate(keys), np.concatenate(owners)
@@ -104,30 +103,13 @@ def possible_pairs(sizes: np.ndarray, signatures: list[bytes], side: np.ndarray
         yield i, near if side is None else near[side[near] != side[i]]
 
 
-def _tile(table: pa.Table, column: str):
-    """(order by size, sizes, values of ``column``, sides or None) of the classes in a tile."""
-    table = table.combine_chunks()
-    _, first = np.unique(table.column("class").to_numpy(), return_index=True)
-    table = table.take(pa.array(first))
-    table = table.take(pa.array(np.argsort(table.column("n").to_numpy(), kind="stable")))
-    side = table.column("side").to_numpy()
-    return table, table.column("n").to_numpy(), table.column(column).to_pylist(), side if side.any() else None
-
-
-def _with_partner(table):
-    """The classes of a tile whose bitmap leaves a similar partner possible."""
-    table, sizes, signatures, side = _tile(table, "bits")
-    found = np.zeros(len(sizes), bool)
-    for i, near in possible_pairs(sizes, signatures, side):
-        found[near] = True
-        found[i] |= len(near) > 0
-    return table.drop_columns(["bits"]).filter(pa.array(found))
-
-
 def _links(table):
     """(class, smallest class) of the classes of a tile that similar ones connect, directly or by others."""
-    table, sizes, sets, side = _tile(table, "shingles")
-    sets, classes = [np.frombuffer(x, np.uint64) for x in sets], table.column("class").to_numpy()
+    table = table.combine_chunks()
+    _, first = np.unique(table.column("class").to_numpy(), return_index=True)
+    first = first[np.argsort(table.column("n").to_numpy()[first], kind="stable")]
+    sizes, classes, side = (table.column(c).to_numpy()[first] for c in ("n", "class", "side"))
+    sets, side = [np.frombuffer(table.column("shingles")[i].as_buffer(), np.uint64) for i in first.tolist()], side if side.any() else None
     group = np.arange(len(sets))
     for i, near in possible_pairs(sizes, [_signature(x) for x in sets], side):
         while len(near := near[group[near] != group[i]]):
@@ -157,37 +139,24 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def measure(batches):
         for batch in batches:
-            rows, seen = [], {}
-            for _, found, print_ in _document_sets(batch.column(0)):
-                rows.append((len(found), print_, _signature(found)))
-                if len(found):
-                    seen.setdefault(print_, found)
-            keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *seen.values()]), return_counts=True)
-            often = counts >= max(2, FREQUENT_SHARE * batch.num_rows)
-            yield pa.RecordBatch.from_pydict({
-                "id": pa.concat_arrays([batch.column(1).cast(pa.int64()), pa.array(keys[often].view(np.int64))]),
-                "n": np.concatenate([[r[0] for r in rows], counts[often]]).astype(np.int64),
-                "class": pa.array([r[1] for r in rows] + [None] * int(often.sum()), pa.int64()),
-                "bits": pa.array([r[2] for r in rows] + [None] * int(often.sum()), pa.binary())})
-
-    measured = materialize(texts.mapInArrow(measure, "id long, n long, class long, bits binary"))
-    members = measured.where("class is not null")
-    total = members.count()
-    frequent = (measured.where("class is null").groupBy("id").agg(F.sum("n").alias("n"))
-                .where(F.col("n") > max(8, FREQUENT_SHARE * total)).select("id").toPandas()["id"])
-    common = spark.sparkContext.broadcast(np.sort(frequent.to_numpy(np.int64).view(np.uint64)))
-
-    rows = texts.select("text").mapInArrow(lambda b: _prefixes(b, common.value), "key long, class long, link boolean")
+            rows = [(len(found), print_) for _, found, print_ in _document_sets(batch.column(0))]
+            yield pa.RecordBatch.from_pydict({"id": batch.column(1), "n": pa.array([r[0] for r in rows], pa.int64()),
+                                              "class": pa.array([r[1] for r in rows], pa.int64())})
+
+    members = materialize(texts.mapInArrow(measure, "id long, n long, class long"))
+    total = members.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    cells = frequency.count(texts.select("text"), lambda batch: (found for found, _ in _new_sets(batch)), total)
+    rows = texts.select("text").mapInArrow(lambda b: _prefixes(b, cells.value), "key long, class long, link boolean")
     # Links found in a batch keep their leader; each is a window of its own.
     leader = F.min("class").over(Window.partitionBy("key", F.when(F.col("link"), F.col("class"))))
     candidates = rows.select("class", F.when(F.col("link"), F.col("key")).otherwise(leader).alias("leader")).where("class <> leader")
     groups = connected_components(candidates.select(F.col("leader").alias("a"), F.col("class").alias("b")))
 
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(4 / 3)) + 1e-9).cast("int")
-    placed = materialize(members.where("n > 0").groupBy("class").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
-                         .join(groups.withColumnRenamed("node", "class"), "class").withColumn("band", band))
-    largest = (placed.groupBy("component", "band").agg(F.count("*").alias("classes"))
-               .groupBy("component").agg(F.ceil(F.max("classes") / tile_classes).cast("int").alias("blocks")))
+    classes = members.where("n > 0").groupBy("class").agg(F.first("n").alias("n"))
+    placed = materialize(classes.join(groups.withColumnRenamed("node", "class"), "class").withColumn("band", band))
+    largest = (placed.groupBy("component", "band").agg(F.greatest(F.count("*") / tile_classes, F.sum("n") / TILE_SHINGLES).alias("load"))
+               .groupBy("component").agg(F.ceil(F.max("load")).cast("int").alias("blocks")))
     placed = placed.join(largest, "component").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
     # Similar sets are at most one size band apart: tile t holds the bands t and t + 1. The tile of a large group is cut
     # into pairs of blocks (r <= c), in which sets of different blocks have different sides.
@@ -195,10 +164,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "flatten(transform(array(band, band - 1), t -> transform(sequence(0, blocks - 1), o -> "
         "struct(t as tile, least(block, o) as r, greatest(block, o) as c, "
         "if(block = o, 0, if(block < o, 1, 2)) as side))))"))
-    place = "component long, tile int, r int, c int, side int, class long, n long"
-    tiles = materialize(placed.select("component", pairs.alias("t"), "class", "n", "bits").select(
-        "component", "t.*", "class", "n", "bits").groupBy("component", "tile", "r", "c").applyInArrow(_with_partner, place))
-    wanted = key_filter.build(tiles, "class")
+    tiles = placed.select("component", pairs.alias("t"), "class", "n").select("component", "t.*", "class", "n")
+    wanted = key_filter.build(placed, "class")
 
     def arrays(batches):
         for batch in batches:

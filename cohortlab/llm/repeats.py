@@ -29,7 +29,6 @@ from cohortlab.session import materialize, ship_library
 
 # Anchors with more occurrences than this are split, which bounds the stretches that one place holds.
 GROUP_ROWS = 1 << 13
-CROWDED_BITS = 1 << 24
 # Values of ``lead`` for rows without a stretch: windows known to be repeated, and a window that meets its equals.
 REPEATED, SINGLE = -1, -2
 ROW = "key long, id long, start long, lead int, count int, stretch binary"
@@ -81,7 +80,7 @@ def _binary(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int, key_length: int, by_words: bool,
                    classes: Callable[[Symbols, np.ndarray, np.ndarray], np.ndarray],
-                   filter_bits: int = key_filter.FILTER_BITS) -> DataFrame:
+                   filter_bits: int | None = None) -> DataFrame:
     """(id, start, end) in symbols of every run of windows that also start earlier in the corpus.
 
     "Earlier" is a smaller id; for bytes also an earlier start in the same
@@ -198,7 +197,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int, key
     repeated = materialize(texts.mapInArrow(count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
                            .where("n > 1").select("key", (F.col("n") > GROUP_ROWS).alias("crowded")))
     wanted = key_filter.build(repeated, "key", filter_bits)
-    crowded = key_filter.build(repeated.where("crowded"), "key", min(filter_bits, CROWDED_BITS))
+    crowded = key_filter.build(repeated.where("crowded"), "key", filter_bits)
     return (texts.mapInArrow(send, ROW).repartition("key").sortWithinPartitions("key")
             .mapInArrow(match, "id long, start long, end long"))
 
