@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.bpe import SPLIT_PATTERN, Encoder, read_ranks
+from cohortlab.llm.workers import kept
 from cohortlab.session import materialize, ship_library
 
 # The library's pattern matcher can overflow its stack on white space this long, so longer texts take our own encoder.
@@ -112,15 +113,8 @@ def code_type(n_a: int, n_b: int) -> str:
     return "<u4" if n_a * n_b <= 1 << 32 else "<u8"
 
 
-_aligners: dict[tuple, Aligner] = {}
-
-
 def _aligner(shared: Broadcast) -> Aligner:
-    key = tuple(map(hash, shared.value))
-    if key not in _aligners:
-        _aligners.clear()
-        _aligners[key] = Aligner(*shared.value)
-    return _aligners[key]
+    return kept(("aligner", *map(hash, shared.value)), lambda: Aligner(*shared.value))
 
 
 def _slices(texts: list[str]):

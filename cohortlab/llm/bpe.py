@@ -20,12 +20,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.llm.workers import kept
 from cohortlab.session import ship_library
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 18
 OVERLAP_CHARS = 1 << 12
-CACHED_PIECES = 1 << 19
+# A worker's cache of encoded pre-tokens holds about this many bytes; longer ones are merged anew each time.
+CACHE_BYTES, ENTRY_BYTES = 1 << 26, 200
 LONG_PIECE_BYTES = 256
 # A boundary this close to the end of a chunk may depend on characters beyond it.
 LOOKAHEAD_CHARS = 4
@@ -89,14 +91,19 @@ class Encoder(dict):
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         super().__init__()
+        self.size = 0
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern)
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        ids = self[piece] = np.array(merge(piece.encode(), self.ranks), "<u4").tobytes()
+        ids = np.array(merge(piece.encode(), self.ranks), "<u4").tobytes()
+        if len(piece) <= LONG_PIECE_BYTES:
+            if self.size > CACHE_BYTES:
+                self.clear()
+                self.size = 0
+            self[piece] = ids
+            self.size += ENTRY_BYTES + len(piece) + len(ids)
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -110,16 +117,9 @@ class Encoder(dict):
         return [m.start() for m in self.split.finditer(text) if start <= m.start() <= stop]
 
 
-_encoders: dict[tuple, Encoder] = {}
-
-
 def _encoder(shared: Broadcast, pattern: str) -> Encoder:
     """One encoder per Python worker, so that later tasks find its pieces."""
-    key = (hash(tuple(shared.value)), pattern)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(read_ranks(shared.value), pattern)
-    return _encoders[key]
+    return kept(("encoder", hash(tuple(shared.value)), pattern), lambda: Encoder(read_ranks(shared.value), pattern))
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -138,16 +138,11 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     long_text = F.char_length("text") > chunk
 
     def encode(batches):
+        """Encode texts, and decode the ids at once: a second worker would need a vocabulary of its own."""
         encoder = _encoder(shared, pattern)
         for batch in batches:
             ids = [encoder.encode(t) for t in batch.column("text").to_pylist()]
-            yield batch.drop_columns(["text"]).append_column("ids", pa.array(ids, pa.binary()))
-
-    def decode(batches):
-        encoder = _encoder(shared, pattern)
-        for batch in batches:
-            ids = batch.column("ids").to_pylist()
-            yield (batch.append_column("n_tokens", pa.array([len(x) // 4 for x in ids], pa.int64()))
+            yield (batch.drop_columns(["text"]).append_column("ids", pa.array(ids, pa.binary()))
                    .append_column("decoded", pa.array([encoder.decode(x) for x in ids], pa.binary())))
 
     def cut(batches):
@@ -173,21 +168,21 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
         return stitched(rows, text, chunk)
 
     def joined(table):
-        rows = sorted(zip(table.column("part").to_pylist(), table.column("ids").to_pylist()))
-        return pa.table({"key": table.column("key")[:1], "ids": pa.array([b"".join(ids for _, ids in rows)], pa.binary())})
+        table = table.sort_by("part")
+        return pa.table({"key": table.column("key")[:1], **{
+            c: pa.array([b"".join(table.column(c).to_pylist())], pa.binary()) for c in ("ids", "decoded")}})
 
     kind = docs.select(F.col(id_col).alias("id")).schema["id"].dataType.simpleString()
-    short = texts.where(~long_text).mapInArrow(encode, f"id {kind}, ids binary")
+    short = texts.where(~long_text).mapInArrow(encode, f"id {kind}, ids binary, decoded binary")
     keyed = texts.where(long_text).withColumn("key", F.sha2("text", 256))
     pieces = (keyed.select("key", "text").mapInArrow(cut, "key string, part int, text string")
               .dropDuplicates(["key", "part"]).repartition("key", "part")
               .mapInArrow(pretokenise, "key string, part int, text string, head array<int>, tail array<int>")
               .groupBy("key").applyInArrow(stitch, "key string, part int, text string"))
-    encoded = (pieces.repartition("key", "part").mapInArrow(encode, "key string, part int, ids binary")
-               .groupBy("key").applyInArrow(joined, "key string, ids binary"))
-    whole = short.unionByName(keyed.select("id", "key").join(encoded, "key").select("id", "ids"))
-    return (whole.mapInArrow(decode, f"id {kind}, ids binary, n_tokens long, decoded binary")
-            .select(F.col("id").alias(id_col), "n_tokens", "ids", "decoded"))
+    encoded = (pieces.repartition("key", "part").mapInArrow(encode, "key string, part int, ids binary, decoded binary")
+               .groupBy("key").applyInArrow(joined, "key string, ids binary, decoded binary"))
+    whole = short.unionByName(keyed.select("id", "key").join(encoded, "key").drop("key"))
+    return whole.select(F.col("id").alias(id_col), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 def stitched(rows: list[dict], text: str, chunk: int) -> pa.Table:

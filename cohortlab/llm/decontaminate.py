@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.arrays import ranges, shingles, text_slices, word_hashes, words
+from cohortlab.llm.workers import kept
 from cohortlab.session import ship_library
 
 SHINGLE_WORDS = 5
@@ -110,16 +111,9 @@ def _slices(column):
         yield first_row, *shingles(word_hashes(data, starts, ends), word_offsets, SHINGLE_WORDS), word_offsets
 
 
-_indexes: dict[int, Index] = {}
-
-
 def _index(texts: Broadcast) -> Index:
     """One index per Python worker and part of the benchmark."""
-    key = hash(tuple(texts.value))
-    if key not in _indexes:
-        _indexes.clear()
-        _indexes[key] = Index(texts.value)
-    return _indexes[key]
+    return kept(("benchmark", hash(tuple(texts.value))), lambda: Index(texts.value))
 
 
 def _one_case(text_col: str) -> Column:

@@ -22,10 +22,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.llm.workers import kept
 from cohortlab.session import ship_library
 
 CHUNK_CHARS = 1 << 18
-CACHED_RUNS = 1 << 20
+# A worker's cache of counted runs holds about this many bytes; longer runs are counted anew each time.
+CACHE_BYTES, ENTRY_BYTES, LONG_RUN = 1 << 26, 150, 256
 MAX_STATES = 1 << 19
 WORD_END = "</w>"
 WHITE_SPACE = regex.compile(r"\s+")
@@ -110,6 +112,7 @@ class Counter(dict):
 
     def __init__(self, definition: dict):
         super().__init__()
+        self.size = 0
         model, split = definition["model"], definition["pre_tokenizer"]["pretokenizers"][0]
         self.transducer = Transducer(model["vocab"], model["merges"])
         self.split = regex.compile(split["pattern"]["Regex"])
@@ -117,15 +120,18 @@ class Counter(dict):
         self.characters = byte_characters()
 
     def __missing__(self, run: str) -> int:
-        if len(self) >= CACHED_RUNS:
-            self.clear()
         total = len(self.special.findall(run))
         for part in self.special.split(run) if total else [run]:
             # Lower case is taken letter by letter: a final sigma is no exception.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for word in self.split.findall(part):
                 total += self.transducer.count("".join([self.characters[b] for b in word.encode()]))
-        self[run] = total
+        if len(run) <= LONG_RUN:
+            if self.size > CACHE_BYTES:
+                self.clear()
+                self.size = 0
+            self[run] = total
+            self.size += ENTRY_BYTES + len(run)
         return total
 
     def chunk_map(self, text: str) -> StateMap:
@@ -151,16 +157,9 @@ class Counter(dict):
         return self[whole.head] + (whole.count or 0) + self[whole.tail]
 
 
-_counters: dict[int, Counter] = {}
-
-
 def _counter(shared: Broadcast) -> Counter:
     """One compiled tokenizer per Python worker."""
-    key = hash(shared.value)
-    if key not in _counters:
-        _counters.clear()
-        _counters[key] = Counter(json.loads(shared.value))
-    return _counters[key]
+    return kept(("counter", hash(shared.value)), lambda: Counter(json.loads(shared.value)))
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
