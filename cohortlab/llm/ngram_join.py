@@ -182,3 +182,23 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .otherwise(F.struct(F.lit(0).alias("k"), F.coalesce("component", "class").alias("v"))).alias("group"))
     first = named.groupBy("group").agg(F.min("id").alias("component_id"))
     return named.join(first, "group").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
+
+
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each group of similar ones: that with the smallest id, documents without an id last.
+
+    Rows that agree in id and text are copies too and leave one row. Documents
+    without words are copies of nothing else. Columns stay as they are.
+    """
+    key = "key of id and text"
+    keyed = docs.withColumn(key, F.xxhash64(id_col, text_col))
+    rows = keyed.groupBy(F.col(key).alias("key")).agg(F.first(id_col).alias("id"), F.count("*").alias("n"))
+    groups = similar_groups(keyed, key, text_col).select(F.col(key).alias("key"), "component_id").distinct()
+    members = materialize(rows.join(groups, "key"))
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key")).alias("first"))
+    others = members.join(first, "component_id").where(F.col("key") != F.col("first.key")).select(F.col("key").alias(key))
+    kept = keyed.join(others, key, "left_anti")
+    again = materialize(members.where("n > 1").select(F.col("key").alias(key)))
+    if not again.isEmpty():
+        kept = kept.join(again, key, "left_anti").unionByName(kept.join(again, key, "left_semi").dropDuplicates([key]))
+    return kept.select(*docs.columns)

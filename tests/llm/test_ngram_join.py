@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cohortlab.llm.graph import connected_components
-from cohortlab.llm.ngram_join import similar_groups
+from cohortlab.llm.ngram_join import drop_copies, similar_groups
 from tests.llm.samples import WORD, random_words
 
 
@@ -65,3 +65,15 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([*zip(order[:40], order[1:41]), (70, 71), (71, 70), (72, 72)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {**{n: min(order[:41]) for n in order[:41]}, 70: 70, 71: 70}
+
+
+def test_one_document_of_each_group_stays(spark):
+    """Made-up rows: copies without an id, with a repeated id, one id on two texts, documents without words."""
+    one, two = "one two three four five six", "ten nine eight seven six five"
+    rows = [(None, one, 1), (5, one, 2), (5, one, 3), (5, two, 4), (9, two.upper(), 5), (7, None, 6), (8, "", 7), (7, None, 8), (None, "z", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int")
+    kept = drop_copies(docs.repartition(3))
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted(
+        [(5, one), (5, two), (7, None), (8, ""), (None, "z")], key=repr)
+    assert drop_copies(docs.limit(0)).collect() == []

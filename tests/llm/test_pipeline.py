@@ -31,4 +31,4 @@ def test_odd_rows_pass_every_stage(spark, data_root):
         docs = materialize(stage(spark, docs, folder))
     digest = hashlib.sha256(prose.encode()).hexdigest()
     got = sorted((r.doc_id or 0, hashlib.sha256(r.text.encode()).hexdigest()) for r in docs.collect())
-    assert got == [(0, digest), (4, digest), (4, digest)]
+    assert got == [(4, digest)]
