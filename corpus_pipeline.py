@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlab.llm.bpe import encode_texts
 from cohortlab.llm.decontaminate import drop_leaks
 from cohortlab.llm.jobs import surrogate_key, tokenizer_file
-from cohortlab.llm.ngram_join import similar_groups
+from cohortlab.llm.ngram_join import drop_copies
 from cohortlab.llm.pii import replace_personal_data
 from cohortlab.llm.quality import keep_clean
 from cohortlab.session import data_path, materialize
@@ -30,12 +30,8 @@ def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
-
-    Documents without an id stay; rows that repeat an id stay or go together.
-    """
-    copies = similar_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates."""
+    return drop_copies(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
