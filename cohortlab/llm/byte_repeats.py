@@ -85,8 +85,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     A byte goes when a string of 100 bytes over it also starts earlier: in a
     document with a smaller id, or earlier in its own. A null text is empty; a
-    row without an id is never compared and stays whole; rows that repeat an id
-    are judged as copies of one document. Other columns are not read.
+    row without an id is never compared and stays whole; a document that is
+    delivered twice keeps its text in both rows. Other columns are not read.
     """
     spans = repeated_spans(docs, id_col, text_col, STRING_BYTES, ANCHOR_BYTES, False, equal_strings)
 

@@ -57,15 +57,17 @@ def later_copies(label: np.ndarray, ids: np.ndarray, starts: np.ndarray, across:
     """(keep, repeated) per row of equal ``label``.
 
     ``repeated`` rows have an earlier row of their label: a smaller id or, unless
-    ``across``, the same id and a smaller start. ``keep`` rows must still be
-    compared with the rest of the corpus.
+    ``across``, the same id and a smaller start. The same place twice, from a
+    document that was delivered twice, isn't earlier than itself. ``keep`` rows
+    must still be compared with the rest of the corpus.
     """
     order = np.lexsort((starts, ids, label))
-    label, ids = label[order], ids[order]
+    label, ids, starts = label[order], ids[order], starts[order]
     new = np.concatenate([[True], label[1:] != label[:-1]])
-    repeated = ~new
-    if across:
-        repeated = ids != ids[np.flatnonzero(new)][np.cumsum(new) - 1]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    repeated = ids != ids[first]
+    if not across:
+        repeated |= starts != starts[first]
     out = np.zeros(len(order), bool)
     out[order] = repeated
     return ~out, out

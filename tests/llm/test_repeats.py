@@ -99,6 +99,14 @@ def test_common_passage_is_not_held_in_one_place(spark, monkeypatch, size, key_l
     assert len(got) > 300 and got == {i: w for i, w in want.items() if w}
 
 
+def test_document_delivered_twice_keeps_its_text(spark):
+    rng = random.Random(8)
+    text = " ".join(random_words(rng, 90))
+    docs = spark.createDataFrame([(4, text), (4, text), (9, "x " + text)], "doc_id long, text string").repartition(3)
+    assert sorted(bytes(r.kept) for r in remove_repeated_bytes(docs).collect()) == sorted([b"x ", text.encode(), text.encode()])
+    assert sorted(r.kept for r in remove_repeated_passages(docs).collect()) == sorted(["x", text, text])
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_bytes(empty).collect() == [] == remove_repeated_passages(empty).collect()
