@@ -8,87 +8,111 @@ genes sharing no sample are never donors, ties go to the smaller gene. A
 cell with no donor takes the mean of its sample's values; a sample without
 any value is dropped.
 
-Exact search compares every incomplete gene with every gene. Genes are cut
-into blocks; a block of incomplete genes meets each block of candidate
-donors in one task (a replicated equi-join on block ids), where NumPy
-computes the distances and keeps the 3 best donors of each missing cell.
-The per-block winners (at most 3 per cell and block) are merged by a
-grouped aggregate, which gives exactly the global 3 best.
+Exact search compares every incomplete gene with every gene. Genes and samples
+are cut into blocks of fixed size; a block of incomplete genes meets each block
+of candidate donors in one task a block of samples (a replicated equi-join on
+block ids), so a gene is copied equally often however many samples there are.
+NumPy adds up the squared differences of each pair of genes, and with more than
+one block of samples these sums are added before they are used. A second meeting
+keeps the 3 best donors of each missing cell, and the winners of the donor
+blocks are merged by a grouped aggregate, which gives exactly the global 3 best.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortlab.functions.columns import seeded_hash
 from cohortlab.functions.sizing import broadcast_if_small, exact_rank
 from cohortlab.session import ship_library
 
 N_NEIGHBORS = 3
+# Samples of a block, cells of one side of a meeting, and the fewest blocks that the genes of a cohort are cut into.
+BLOCK_SAMPLES = 4096
 BLOCK_CELLS = 4_000_000
 MIN_BLOCKS = 4
+MEETING = ["cohort", "a_block", "b_block"]
 
-CANDIDATE_SCHEMA = T.StructType([
-    T.StructField("cohort", T.StringType()),
-    T.StructField("gene", T.StringType()),
-    T.StructField("j", T.LongType()),
-    T.StructField("donor", T.StringType()),
-    T.StructField("d", T.DoubleType()),
-    T.StructField("v", T.DoubleType()),
-])
+CANDIDATE_SCHEMA = "cohort string, gene string, j long, donor string, d double, v double"
+SUMS_SCHEMA = "cohort string, a_block long, b_block long, genes array<string>, donors array<string>, ss binary, n binary"
 
 
-def _block_candidates(k: int):
+def _side(pdf: pd.DataFrame, role: str, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(genes in order, their values) of one side of a meeting; a cell without a value is NaN."""
+    rows = pdf[pdf["role"] == role].sort_values("gene", kind="stable")
+    x = np.full((len(rows), width), np.nan)
+    if len(rows):
+        x[np.repeat(np.arange(len(rows)), rows["at"].map(len)), np.concatenate(rows["at"].to_numpy())] = np.concatenate(
+            rows["vals"].to_numpy())
+    return rows["gene"].to_numpy(), x
+
+
+def _differences(xa: np.ndarray, xb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sum of squared differences, samples in common) of every gene of ``xa`` with every gene of ``xb``."""
+    mb = ~np.isnan(xb)
+    xb0 = np.where(mb, xb, 0.0)
+    ss, n = np.zeros((len(xa), len(xb))), np.zeros((len(xa), len(xb)), np.int32)
+    for i, xg in enumerate(xa):
+        both = mb & ~np.isnan(xg)
+        diff = np.where(both, xb0 - np.nan_to_num(xg), 0.0)
+        ss[i], n[i] = np.einsum("ij,ij->i", diff, diff), both.sum(axis=1)
+    return ss, n
+
+
+def _partial_sums(width: int):
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        a = pdf[pdf["role"] == "A"]
-        b = pdf[pdf["role"] == "B"].sort_values("gene", kind="stable")
-        if a.empty or b.empty:
-            return _empty_candidates()
-        cohort = pdf["cohort"].iloc[0]
-        m = float(pdf["m"].iloc[0])
-        xb = np.vstack(b["vals"].to_numpy())
-        mb = ~np.isnan(xb)
-        xb0 = np.where(mb, xb, 0.0)
-        b_names = b["gene"].to_numpy()
-        b_rank = np.arange(len(b_names))
-        out_gene, out_j, out_donor, out_d, out_v = [], [], [], [], []
-        for g, vals in zip(a["gene"].to_numpy(), a["vals"].to_numpy()):
-            xg = np.asarray(vals, dtype=float)
-            mg = ~np.isnan(xg)
-            null_s = np.nonzero(~mg)[0]
-            if null_s.size == 0:
-                continue
-            both = mb & mg
-            n = both.sum(axis=1)
-            diff = np.where(both, xb0 - np.where(mg, xg, 0.0), 0.0)
-            ss = np.einsum("ij,ij->i", diff, diff)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                d = np.where(n > 0, np.sqrt(m / np.maximum(n, 1) * ss), np.inf)
-            d[b_names == g] = np.inf
-            order = np.lexsort((b_rank, d))
-            ok = np.isfinite(d[order])
-            mo = mb[order][:, null_s] & ok[:, None]
-            pick = mo & (np.cumsum(mo, axis=0) <= k)
-            rows, cols = np.nonzero(pick)
-            donors = order[rows]
-            samples = null_s[cols]
-            out_gene.extend([g] * len(rows))
-            out_j.extend(samples.tolist())
-            out_donor.extend(b_names[donors].tolist())
-            out_d.extend(d[donors].tolist())
-            out_v.extend(xb[donors, samples].tolist())
-        if not out_gene:
+        (genes, xa), (donors, xb) = _side(pdf, "A", width), _side(pdf, "B", width)
+        ss, n = _differences(xa, xb)
+        return pd.DataFrame({**{c: [pdf[c].iloc[0]] for c in MEETING}, "genes": [genes], "donors": [donors],
+                             "ss": [ss.tobytes()], "n": [n.tobytes()], "s_block": [pdf["s_block"].iloc[0]]})
+    return kernel
+
+
+def _total_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The sums of all blocks of samples; a gene without cells in a block adds nothing there."""
+    genes, donors = (np.unique(np.concatenate(pdf[c].to_numpy())) for c in ("genes", "donors"))
+    ss, n = np.zeros((len(genes), len(donors))), np.zeros((len(genes), len(donors)), np.int32)
+    for row in pdf.sort_values("s_block").itertuples():
+        place = np.ix_(np.searchsorted(genes, row.genes), np.searchsorted(donors, row.donors))
+        shape = len(row.genes), len(row.donors)
+        ss[place] += np.frombuffer(row.ss).reshape(shape)
+        n[place] += np.frombuffer(row.n, np.int32).reshape(shape)
+    return pd.DataFrame({**{c: [pdf[c].iloc[0]] for c in MEETING}, "genes": [genes], "donors": [donors],
+                         "ss": [ss.tobytes()], "n": [n.tobytes()]})
+
+
+def _block_candidates(k: int, width: int):
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        (genes, xa), (donors, xb) = _side(pdf, "A", width), _side(pdf, "B", width)
+        if not len(genes) or not len(donors):
             return _empty_candidates()
-        return pd.DataFrame({
-            "cohort": pd.Series([cohort] * len(out_gene), dtype=object),
-            "gene": pd.Series(out_gene, dtype=object), "j": pd.Series(out_j, dtype="int64"),
-            "donor": pd.Series(out_donor, dtype=object), "d": pd.Series(out_d, dtype="float64"),
-            "v": pd.Series(out_v, dtype="float64"),
-        })
+        sums = pdf[pdf["role"] == "D"]
+        if len(sums):
+            row = sums.iloc[0]
+            place = np.ix_(np.searchsorted(row["genes"], genes), np.searchsorted(row["donors"], donors))
+            shape = len(row["genes"]), len(row["donors"])
+            ss = np.frombuffer(row["ss"]).reshape(shape)[place]
+            n = np.frombuffer(row["n"], np.int32).reshape(shape)[place]
+        else:
+            ss, n = _differences(xa, xb)
+        samples = float(pdf["m"].max())
+        distance = np.where((n > 0) & (genes[:, None] != donors), np.sqrt(samples / np.maximum(n, 1) * ss), np.inf)
+        measured = ~np.isnan(xb)
+        first = int(pdf["s_block"].iloc[0]) * width
+        real = int(pdf["last"].max()) - first + 1
+        found = []
+        for i, d in enumerate(distance):
+            missing = np.flatnonzero(np.isnan(xa[i, :real]))
+            order = np.argsort(d, kind="stable")
+            able = measured[order][:, missing] & np.isfinite(d[order])[:, None]
+            rows, cols = np.nonzero(able & (np.cumsum(able, axis=0) <= k))
+            found.append((np.full(len(rows), i), missing[cols], order[rows]))
+        i, sample, donor = (np.concatenate(x) for x in zip(*found))
+        return pd.DataFrame({"cohort": pdf["cohort"].iloc[0], "gene": genes[i], "j": first + sample,
+                             "donor": donors[donor], "d": distance[i, donor], "v": xb[donor, sample]})
     return kernel
 
 
@@ -101,7 +125,7 @@ def _empty_candidates() -> pd.DataFrame:
 
 
 def knn_impute(matrix: DataFrame, k: int = N_NEIGHBORS, keep_empty_samples: bool = False,
-               block_cells: int = BLOCK_CELLS) -> DataFrame:
+               block_cells: int = BLOCK_CELLS, block_samples: int = BLOCK_SAMPLES) -> DataFrame:
     """Fill NULL cells of (cohort, gene, sample_id, sample_ord, value) from the k nearest genes."""
     # One small job: per cohort its samples, genes and incomplete genes.
     stats = matrix.groupBy("cohort").agg(
@@ -117,47 +141,45 @@ def knn_impute(matrix: DataFrame, k: int = N_NEIGHBORS, keep_empty_samples: bool
     n_samples = sum(m_rows.values())
     if not n_inc:
         return matrix if keep_empty_samples else _drop_empty(matrix, n_samples)
-    # Blocks hold at most ``block_cells`` values (memory) and each cohort is cut
-    # into at least MIN_BLOCKS blocks per side, so the block pairs spread the
-    # quadratic distance work over tasks even when the genes would fit in one.
-    by_memory = block_cells // max(1, max(m_rows.values()))
+    # Each cohort is cut into at least MIN_BLOCKS blocks per side, so the block pairs spread the work over tasks even
+    # when the genes would fit in one.
+    width = min(block_samples, max(m_rows.values()))
     by_spread = -(-max(n_genes.values()) // MIN_BLOCKS)
-    block = int(max(16, min(4096, by_memory, by_spread)))
+    block = int(max(16, min(4096, block_cells // width, by_spread)))
 
     samples = matrix.groupBy("cohort", "sample_id").agg(F.min("sample_ord").alias("sample_ord"))
     indexed = exact_rank(samples.withColumn("_h", seeded_hash(0, F.col("sample_id"))),
                          ["cohort"], "_h", "sample_id", "_r").select(
         "cohort", "sample_id", (F.col("_r") - 1).alias("j"))
-    m_col = F.create_map(*[x for c, m in m_rows.items() for x in (F.lit(c), F.lit(m))])
+
+    def per_cohort(numbers: dict[str, int]) -> Column:
+        return F.create_map(*[x for c, n in numbers.items() for x in (F.lit(c), F.lit(n))])[F.col("cohort")].cast("long")
+
     cells = matrix.join(broadcast_if_small(indexed, bound=n_samples), ["cohort", "sample_id"])
+    cell = F.struct((F.col("j") % width).cast("int").alias("at"), F.coalesce("value", F.lit(float("nan"))).alias("value"))
+    incomplete = matrix.where("value is null").select("cohort", "gene").distinct().withColumn("incomplete", F.lit(True))
     genes = (
-        cells.groupBy("cohort", "gene")
-        .agg(F.map_from_entries(F.collect_list(F.struct("j", "value"))).alias("_m"),
-             F.count_if(F.col("value").isNull()).alias("_nulls"))
-        .withColumn("m", m_col[F.col("cohort")].cast("long"))
-        .withColumn("vals", F.transform(
-            F.sequence(F.lit(0).cast("long"), F.col("m") - 1),
-            lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(float("nan")))))
-        .drop("_m")
+        cells.groupBy("cohort", "gene", F.floor(F.col("j") / width).alias("s_block"))
+        .agg(F.collect_list(cell).alias("_c"))
+        .join(broadcast_if_small(incomplete, bound=sum(n_inc.values())), ["cohort", "gene"], "left")
+        .withColumn("m", per_cohort(m_rows)).withColumn("last", F.col("m") - 1)
+        .select("cohort", "gene", "s_block", "m", "last", "incomplete", F.col("_c.at").alias("at"), F.col("_c.value").alias("vals"))
     )
-    nb = F.create_map(*[x for c, n in n_genes.items() for x in (F.lit(c), F.lit(max(1, -(-n // block))))])
-    na = F.create_map(*[x for c, n in n_inc.items() for x in (F.lit(c), F.lit(max(1, -(-n // block))))])
-
+    nb, na = (per_cohort({c: max(1, -(-n // block)) for c, n in numbers.items()}) for numbers in (n_genes, n_inc))
     slot = F.pmod(F.xxhash64("gene"), F.lit(1 << 30))
-    role_b = genes.select(
-        "cohort", "gene", "m", "vals",
-        (slot % nb[F.col("cohort")]).alias("b_block"),
-        F.explode(F.sequence(F.lit(0), na[F.col("cohort")] - 1)).alias("a_block"),
-        F.lit("B").alias("role"))
-    role_a = genes.where(F.col("_nulls") > 0).select(
-        "cohort", "gene", "m", "vals",
-        F.explode(F.sequence(F.lit(0), nb[F.col("cohort")] - 1)).alias("b_block"),
-        (slot % na[F.col("cohort")]).alias("a_block"),
-        F.lit("A").alias("role"))
+    columns = ["cohort", "gene", "s_block", "m", "last", "at", "vals"]
+    role_b = genes.select(*columns, (slot % nb).alias("b_block"), F.explode(F.sequence(F.lit(0).cast("long"), na - 1)).alias("a_block"),
+                          F.lit("B").alias("role"))
+    role_a = genes.where("incomplete").select(
+        *columns, F.explode(F.sequence(F.lit(0).cast("long"), nb - 1)).alias("b_block"), (slot % na).alias("a_block"), F.lit("A").alias("role"))
     pairs = role_a.unionByName(role_b)
     ship_library(matrix.sparkSession)
-    candidates = pairs.groupBy("cohort", "a_block", "b_block").applyInPandas(
-        _block_candidates(k), CANDIDATE_SCHEMA)
+    if max(m_rows.values()) > width:
+        parts = pairs.groupBy(*MEETING, "s_block").applyInPandas(_partial_sums(width), SUMS_SCHEMA + ", s_block long")
+        sums = parts.groupBy(*MEETING).applyInPandas(_total_sums, SUMS_SCHEMA)
+        blocks = F.sequence(F.lit(0).cast("long"), F.floor((per_cohort(m_rows) - 1) / width))
+        pairs = pairs.unionByName(sums.select("*", F.explode(blocks).alias("s_block"), F.lit("D").alias("role")), allowMissingColumns=True)
+    candidates = pairs.groupBy(*MEETING, "s_block").applyInPandas(_block_candidates(k, width), CANDIDATE_SCHEMA)
 
     best = candidates.groupBy("cohort", "gene", "j").agg(
         F.slice(F.array_sort(F.collect_list(F.struct("d", "donor", "v"))), 1, k).alias("_top"))

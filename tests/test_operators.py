@@ -113,14 +113,15 @@ def test_knn_impute_small_example(spark):
     assert got[("g1", "s1")] == pytest.approx(20.0)
 
 
-def test_knn_impute_matches_brute_force(spark):
+@pytest.mark.parametrize("block_samples", [4096, 3])
+def test_knn_impute_matches_brute_force(spark, block_samples):
     rng = random.Random(3)
     mat = {f"g{i:02d}": [None if rng.random() < 0.15 else round(rng.gauss(5, 2), 3) for _ in range(7)]
            for i in range(30)}
     mat["g99"] = [None] * 7
     cols = "cohort string, gene string, sample_id string, sample_ord bigint, value double"
     df = spark.createDataFrame([("c", g, f"s{j}", j, v) for g, vs in mat.items() for j, v in enumerate(vs)], cols)
-    got = {(r["gene"], int(r["sample_id"][1:])): r["value"] for r in knn_impute(df, block_cells=40).collect()}
+    got = {(r["gene"], int(r["sample_id"][1:])): r["value"] for r in knn_impute(df, block_cells=40, block_samples=block_samples).collect()}
     want = _brute_knn(mat)
     assert set(got) == set(want)
     for key, v in want.items():
