@@ -240,6 +240,19 @@ def test_permutation_null_matches_brute_force(spark):
             assert got[(perm, size)] == pytest.approx(_walk(metric, ranks), abs=1e-12)
 
 
+def test_null_scores_equal_observed_ones_to_the_last_bit(spark):
+    """Significance counts ties, so a null set must score exactly as an observed set of the same genes."""
+    rng = np.random.default_rng(4)
+    metric = np.sort(rng.standard_normal(300))[::-1]
+    metric[140:160] = 0.0
+    order, sizes = rng.permutation(300), [1, 5, 6, 40, 250, 300]
+    got = en.growing_set_scores(np.abs(metric), order, sizes)
+    hits = spark.createDataFrame([(k, int(r) + 1, float(metric[r])) for k in sizes for r in order[:k]], "set int, rank int, metric double")
+    want = {r["size"]: r["es"] for r in en.walk_extremes(hits, ["set"], 300).collect()}
+    assert got == [want[k] for k in sizes] and got[-1] is None
+    assert en.growing_set_scores(np.zeros(9), np.arange(9), [2]) == [None]
+
+
 def _significance_brute_force(obs, null):
     sizes = {s for _, s, _ in null}
     pm = {s: np.mean([e for _, t, e in null if t == s and e >= 0] or [np.nan]) for s in sizes}
