@@ -42,12 +42,9 @@ def quarantine_reason(cohort_case: str = CASE):
     )
 
 
-def split_quarantine(values: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(usable rows, rejected rows with ``reason``)."""
-    tagged = values.withColumn("reason", quarantine_reason())
-    passed = tagged.where(F.col("reason").isNull()).drop("reason")
-    rejected = tagged.where(F.col("reason").isNotNull())
-    return passed, rejected
+def with_reason(values: DataFrame) -> DataFrame:
+    """``values`` with the first check that each row fails as ``reason``, or NULL."""
+    return values.withColumn("reason", quarantine_reason())
 
 
 def duplicate_deliveries(values: DataFrame) -> DataFrame:

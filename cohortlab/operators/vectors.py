@@ -38,10 +38,3 @@ def sample_vectors(matrix: DataFrame, case: str = CASE) -> DataFrame:
         F.transform("_cells", lambda c: c["value"]),
     ).otherwise(F.raise_error(F.concat(F.lit("sample without the full gene set: "), F.col("sample_id"))))
     return per.select("sample_id", "sample_ord", F.col("label").cast("int"), checked.alias("features"))
-
-
-def gene_index(matrix: DataFrame) -> DataFrame:
-    """(gene, idx): the position of each gene in the feature vectors."""
-    from pyspark.sql import Window
-    genes = matrix.select("gene").distinct()
-    return genes.withColumn("idx", (F.row_number().over(Window.orderBy("gene")) - 1).cast("int"))

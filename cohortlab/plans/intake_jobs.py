@@ -152,19 +152,25 @@ def upsert_probe_values(spark: SparkSession, data_dir: str, store_path: str | No
     return sinks.merge_latest(store, values, intake.latest_deliveries)
 
 
-def quarantine_probe_values(spark: SparkSession, data_dir: str,
-                            quarantine_path: str | None = None) -> DataFrame:
-    """Write unusable probe cells, with the first failing check, to a quarantine table."""
-    _, rejected = intake.split_quarantine(_values(spark, data_dir))
-    path = quarantine_path or scratch_path(spark, "quarantine")
-    rejected.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def clean_probe_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells that pass every quarantine check, passed on to the gene matrix."""
-    passed, _ = intake.split_quarantine(_values(spark, data_dir))
-    return passed
+CHECKED_CELLS = """probe_id string, sample_id string, series_id string, platform_id string, cohort string, sample_ord bigint,
+value double, abs_call string, detection_p double, source_file string, loaded_at timestamp, reason string, usable boolean"""
+
+
+def quarantine_probe_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Unusable probe cells with the first check that they fail.
+
+    One pass files both kinds of cells; ``passed_probe_values`` reads the usable
+    ones, which the gene matrix can be built from.
+    """
+    path = out_dir or scratch_path(spark, "checked-cells")
+    intake.with_reason(_values(spark, data_dir)).withColumn("usable", F.col("reason").isNull()).write.partitionBy(
+        "usable").parquet(path)
+    return spark.read.schema(CHECKED_CELLS).parquet(path).where("not usable").drop("usable")
+
+
+def passed_probe_values(spark: SparkSession, checked_dir: str) -> DataFrame:
+    """The cells that passed every check of a ``quarantine_probe_values`` run filed in ``checked_dir``."""
+    return spark.read.schema(CHECKED_CELLS).parquet(checked_dir).where("usable").drop("usable", "reason")
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,21 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import matrix as mx
 from cohortlab.operators import metrics, models, normalize, sampling, vectors
+from cohortlab.operators.diffexpr import significant_genes
 from cohortlab.operators.forest_tuning import candidate_accuracy
+from cohortlab.plans.analysis_jobs import CountModel
 from cohortlab.plans.cohort_jobs import prepared_matrix
-from cohortlab.session import materialize
+from cohortlab.session import materialize, scratch_path
+
+
+def selected_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared matrix cut to the genes that separate cases from controls.
+
+    Without any such gene, as in a study without controls, all shared genes stay.
+    """
+    prepared = prepared_matrix(spark, data_dir)
+    genes = materialize(significant_genes(CountModel(prepared).results()))
+    return prepared if genes.isEmpty() else materialize(mx.restrict_to_genes(prepared, genes))
 
 
 def complete_vectors(vecs: DataFrame) -> DataFrame:
@@ -20,21 +32,11 @@ def complete_vectors(vecs: DataFrame) -> DataFrame:
     return vecs.where(~F.exists("features", lambda x: x.isNull()))
 
 
-def classifier_vectors(spark: SparkSession, data_dir: str, clip: bool = True,
-                       prepared: DataFrame | None = None) -> DataFrame:
-    """Per-sample vectors for the classifiers: genes z-scored within each cohort.
+def standardised_vectors(matrix: DataFrame, clip: bool = True) -> DataFrame:
+    """Per-sample vectors of a log-scale matrix, genes z-scored within each cohort.
 
-    The forest input is clipped at 0 after z-scoring (both cohorts combined);
-    the neural classifier's input is not. ``prepared`` is the prepared
-    matrix when the caller already has it.
+    The forest's input is clipped at 0 after that, the neural classifier's is not.
     """
-    if prepared is None:
-        prepared = prepared_matrix(spark, data_dir)
-    return standardised_vectors(normalize.log2_if_needed(prepared), clip)
-
-
-def standardised_vectors(matrix: DataFrame, clip: bool = True) -> DataFrame:
-    """Per-sample vectors of a log-scale matrix, genes z-scored within each cohort."""
     z = normalize.zscore_genes(matrix)
     if clip:
         comb = mx.combine_cohorts(z, False).withColumnRenamed("condition", "cohort")
@@ -86,7 +88,7 @@ def split_forest(vecs: DataFrame, seed: int = 42) -> ForestRun:
 
 
 def _forest(spark: SparkSession, data_dir: str) -> ForestRun:
-    return split_forest(classifier_vectors(spark, data_dir))
+    return split_forest(standardised_vectors(selected_matrix(spark, data_dir)))
 
 
 def smote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +149,7 @@ class NetworkRun:
 
     def __init__(self, spark: SparkSession, data_dir: str, epochs: int = 50, seed: int = 42):
         from cohortlab.operators import mlp
-        prepared = prepared_matrix(spark, data_dir)
-        vecs = classifier_vectors(spark, data_dir, clip=False, prepared=prepared)
+        vecs = standardised_vectors(selected_matrix(spark, data_dir), clip=False)
         samples = mx.sample_metadata(vecs.select(
             "sample_id", "sample_ord", F.when(F.col("label") == 1, "AML").otherwise("Healthy").alias("cohort")))
         held = sampling.holdout_last(samples)
@@ -159,7 +160,6 @@ class NetworkRun:
         self.train = materialize(both.where(F.col("split") == "train").drop("split"))
         self.valid = materialize(both.where(F.col("split") == "test").drop("split"))
         self.params, self.history = mlp.fit(self.train, epochs=epochs, seed=seed)
-        self.genes = prepared.select("gene").distinct()
 
     def scores(self) -> DataFrame:
         from cohortlab.operators import mlp
@@ -194,14 +194,39 @@ def mlp_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.join(metrics.binary_metrics(scores), ["model", "split"], "left")
 
 
-def sink_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the network and its gene order, reload both, and score the held-out samples again."""
+def labelled_vectors(matrix: DataFrame, scaling: DataFrame) -> DataFrame:
+    """(sample_id, label, features) of a cohort matrix under a given scaling."""
+    labels = vectors.encode_labels(mx.stack_samples(matrix)).select("sample_id", "label")
+    return materialize(normalize.scaled_vectors(matrix, scaling).join(labels, "sample_id"))
+
+
+def train_and_store(known: DataFrame, out_dir: str, seed: int = 42) -> None:
+    """Train the network on a cohort matrix and file all that later samples need.
+
+    ``weights`` holds the network, ``scaling`` the order of the genes with the
+    mean and spread of each.
+    """
     from cohortlab.operators import mlp
-    from cohortlab.operators.vectors import gene_index
-    from cohortlab.session import scratch_path
-    run = NetworkRun(spark, data_dir)
+    scaling = materialize(normalize.gene_scaling(known))
+    params, _ = mlp.fit(labelled_vectors(known, scaling), seed=seed)
+    mlp.params_table(known.sparkSession, params).write.parquet(f"{out_dir}/weights")
+    scaling.write.parquet(f"{out_dir}/scaling")
+
+
+def score_with_stored(samples: DataFrame, model_dir: str) -> DataFrame:
+    """(sample_id, probability) of the samples in (sample_id, gene, value), whatever the order of their genes."""
+    from cohortlab.operators import mlp
+    read = samples.sparkSession.read.parquet
+    vecs = normalize.scaled_vectors(samples, read(f"{model_dir}/scaling")).withColumn("label", F.lit(None).cast("int"))
+    return mlp.predict(vecs, mlp.params_from_table(read(f"{model_dir}/weights"))).drop("label")
+
+
+def sink_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train and store the network, and score the samples held out from training with the stored one."""
+    matrix = selected_matrix(spark, data_dir)
+    held = materialize(sampling.holdout_last(mx.stack_samples(matrix))).select("sample_id")
     out = (out_dir or scratch_path(spark, "model")).rstrip("/")
-    mlp.params_table(spark, run.params).write.mode("overwrite").parquet(f"{out}/weights")
-    gene_index(run.genes).write.mode("overwrite").parquet(f"{out}/gene_index")
-    reloaded = mlp.params_from_table(spark.read.parquet(f"{out}/weights"))
-    return mlp.predict(run.held, reloaded)
+    train_and_store(matrix.join(F.broadcast(held), "sample_id", "left_anti"), out)  # two samples per cohort
+    asked = matrix.join(F.broadcast(held), "sample_id", "left_semi")
+    labels = vectors.encode_labels(mx.stack_samples(asked)).select("sample_id", "label")
+    return score_with_stored(asked, out).join(labels, "sample_id")

@@ -19,7 +19,8 @@ from cohortlab.operators.annotate import first_symbol
 from cohortlab.operators.similarity import similar_profiles
 from cohortlab.plans.analysis_jobs import CountModel
 from cohortlab.plans.cohort_jobs import preparation
-from cohortlab.plans.model_jobs import ForestRun, split_forest, standardised_vectors
+from cohortlab.plans.model_jobs import (ForestRun, labelled_vectors, score_with_stored, split_forest, standardised_vectors,
+                                        train_and_store)
 from cohortlab.session import materialize, scratch_path
 from cohortlab.sources.gene_sets import scan_gene_sets
 from cohortlab.sources.tables import read_table
@@ -70,12 +71,6 @@ def forest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                               "recall", "f1", "auc")
 
 
-def labelled_vectors(matrix: DataFrame, scaling: DataFrame) -> DataFrame:
-    """(sample_id, label, features) of a cohort matrix under a given scaling."""
-    labels = vectors.encode_labels(mx.stack_samples(matrix)).select("sample_id", "label")
-    return materialize(normalize.scaled_vectors(matrix, scaling).join(labels, "sample_id"))
-
-
 def compare_trained_models(spark: SparkSession, data_dir: str, seed: int = 42,
                            out_dir: str | None = None) -> DataFrame:
     """Default forest, tuned forest and network, trained and tested on the same samples.
@@ -131,18 +126,15 @@ def score_new_patients(spark: SparkSession, data_dir: str, seed: int = 42,
     matrix = Markers(spark, data_dir).matrix
     held = materialize(sampling.holdout_last(mx.stack_samples(matrix))).select("sample_id")
     known = matrix.join(F.broadcast(held), "sample_id", "left_anti")  # two samples per cohort
-    scaling = materialize(normalize.gene_scaling(known))
-    params, _ = mlp.fit(labelled_vectors(known, scaling), seed=seed)
     out = (out_dir or scratch_path(spark, "diagnosis")).rstrip("/")
-    mlp.params_table(spark, params).write.parquet(f"{out}/weights")
-    scaling.write.parquet(f"{out}/scaling")
+    train_and_store(known, out, seed)
 
-    stored = spark.read.parquet(f"{out}/scaling")
     patients = patient_genes(read_table(spark, data_dir, "patient_values"),
                              read_table(spark, data_dir, "probe_annotation"))
-    asked = labelled_vectors(matrix.join(F.broadcast(held), "sample_id", "left_semi"), stored).unionByName(
-        normalize.scaled_vectors(patients, stored).withColumn("label", F.lit(None).cast("int")))
-    scored = mlp.predict(asked, mlp.params_from_table(spark.read.parquet(f"{out}/weights")))
+    held_out = matrix.join(F.broadcast(held), "sample_id", "left_semi")
+    labels = vectors.encode_labels(mx.stack_samples(held_out)).select("sample_id", "label")
+    asked = held_out.select("sample_id", "gene", "value").unionByName(patients.select("sample_id", "gene", "value"))
+    scored = score_with_stored(asked, out).join(F.broadcast(labels), "sample_id", "left").select("sample_id", "label", "probability")
     scored.withColumn("prediction", (F.col("probability") >= 0.5).cast("int")).write.parquet(f"{out}/probabilities")
     return spark.read.parquet(f"{out}/probabilities")
 

@@ -4,10 +4,10 @@ Two entry points share the parser in ``cohortlab.sources.series_matrix``:
 
 * ``ingest_arrivals`` works from an arrival log and a table of file lines.
   A ledger of (file_name, checksum) pairs already loaded decides what to
-  load; rows are written partitioned by source file with dynamic partition
-  overwrite, then the ledger is appended. A run stopped after writing rows
-  but before the ledger rewrites the same partitions when rerun, so a
-  restart never duplicates or loses a file.
+  load. Files are loaded in groups: a group's rows are written partitioned by
+  source file with dynamic partition overwrite, then its ledger entries. A
+  stopped run therefore repeats only the group it was at, whose partitions it
+  overwrites, so a restart never duplicates or loses a file.
 * ``stream_landing_files`` reads a landing folder with Structured Streaming
   (``Trigger.AvailableNow``): the stream checkpoint records which files were
   processed, so every new file is parsed exactly once and a stopped run
@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from cohortlab.session import materialize
+from cohortlab.session import materialize, scratch_path
 from cohortlab.sources.series_matrix import scan_series_matrix
 
 LEDGER_SCHEMA = "file_name string, checksum string, loaded_at timestamp"
+GROUP_FILES = 500
 
 
 def plan_arrivals(arrivals: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -54,22 +55,32 @@ def read_ledger(spark: SparkSession, store_dir: str) -> DataFrame:
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
-def ingest_arrivals(spark: SparkSession, arrivals: DataFrame, lines: DataFrame, store_dir: str) -> DataFrame:
+def ingest_arrivals(spark: SparkSession, arrivals: DataFrame, lines: DataFrame, store_dir: str,
+                    group_files: int = GROUP_FILES) -> DataFrame:
     """Load new series-matrix files into ``store_dir``/rows and record them in the ledger.
 
-    The returned actions are those decided before the load. A file whose text
-    has not arrived is reported as 'load' but not recorded, so it stays open.
+    About ``group_files`` files are committed at a time. The returned actions
+    are those decided before the load. A file whose text has not arrived is
+    reported as 'load' but not recorded, so it stays open.
     """
     store = store_dir.rstrip("/")
     plan = materialize(plan_arrivals(arrivals, read_ledger(spark, store)))
     to_load = plan.where(F.col("action") == "load").select("file_name", "checksum")
-    rows = scan_series_matrix(lines.join(to_load, "file_name", "left_semi"))
-    (
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file").parquet(f"{store}/rows")
-    )
-    arrived = to_load.join(lines, "file_name", "left_semi")
-    arrived.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{store}/ledger")
+    groups = -(-to_load.count() // group_files)
+    if groups:
+        # The text is read and dealt to groups once, so each group then reads only its own lines.
+        group = F.pmod(F.xxhash64("file_name"), F.lit(groups)).cast("int")
+        staged = scratch_path(spark, "landed")
+        lines.join(to_load, "file_name", "left_semi").withColumn("_group", group).write.partitionBy("_group").parquet(staged)
+        landed = spark.read.parquet(staged)
+        for number in [r["_group"] for r in landed.select("_group").distinct().orderBy("_group").collect()]:
+            part = landed.where(F.col("_group") == number).drop("_group")
+            (
+                scan_series_matrix(part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("source_file").parquet(f"{store}/rows")
+            )
+            arrived = to_load.join(part, "file_name", "left_semi")
+            arrived.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{store}/ledger")
     return plan.drop("checksum")
 
 

@@ -1,6 +1,12 @@
+import datetime as dt
+
+import pytest
+
 from cohortlab.operators.matrix import cohort_grid
+from cohortlab.plans import intake_jobs
 from cohortlab.sources.series_matrix import scan_series_matrix
 from cohortlab.sources.sinks import VersionedTable, write_matrix_csv
+from cohortlab.streaming import intake
 from cohortlab.streaming.intake import ingest_arrivals
 
 TEXT = ["!Series_title\t\"x\"", "!series_matrix_table_begin", '"ID_REF"\t"GSM1"\t"GSM2"', '"p1_at"\t1.5\tnull', '"p2_at"\t2',
@@ -31,6 +37,41 @@ def test_second_run_loads_only_what_is_new(spark, tmp_path):
     assert spark.read.parquet(f"{store}/rows").count() == 18
 
 
+def test_a_stopped_run_repeats_only_its_last_group(spark, tmp_path, monkeypatch):
+    """Made-up files a to f in groups; the third group fails, and the next run reads only what is left."""
+    names = "abcdef"
+    schema = "arrival_id long, file_name string, series_id string, kind string, arrived_at timestamp, checksum string"
+    arrivals = spark.createDataFrame([(i, n, "s", "series_matrix", dt.datetime(2024, 1, 1), n) for i, n in enumerate(names)], schema)
+    seen = []
+
+    def watched(part):
+        seen.append(sorted(r.file_name for r in part.select("file_name").distinct().collect()))
+        if len(seen) == 3:
+            raise RuntimeError("made-up failure")
+        return scan_series_matrix(part)
+
+    monkeypatch.setattr(intake, "scan_series_matrix", watched)
+    with pytest.raises(RuntimeError):
+        ingest_arrivals(spark, arrivals, lines(spark, *names), str(tmp_path), group_files=1)
+    done = {n for group in seen[:2] for n in group}
+    first, seen[:] = seen[2], [[], [], []]
+    ingest_arrivals(spark, arrivals, lines(spark, *names), str(tmp_path), group_files=1)
+    again = sorted(n for group in seen for n in group)
+    assert again == sorted(set(names) - done) and set(first) <= set(again)
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    assert rows.count() == 6 * len(names) and rows.select("source_file").distinct().count() == len(names)
+
+
+def test_checked_cells_are_filed_in_two_parts(spark, data_root, tmp_path):
+    folder, out = f"{data_root}/sf0.001", str(tmp_path / "cells")
+    rejected, passed = intake_jobs.quarantine_probe_values(spark, folder, out), intake_jobs.passed_probe_values(spark, out)
+    cells = spark.read.parquet(f"{folder}/probe_values.parquet")
+    assert passed.columns == cells.columns == rejected.columns[:-1]
+    assert passed.unionByName(rejected.drop("reason")).exceptAll(cells).count() == 0
+    assert passed.count() + rejected.count() == cells.count() and 0 < rejected.count() < passed.count()
+    assert passed.where("value is null or isnan(value) or value < 0").count() == 0
+
+
 def test_a_failed_merge_does_not_block_the_next(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"))
     assert table.read() is None

@@ -45,7 +45,7 @@ def test_quarantine_reasons_and_probe_qc(spark):
         ("e", "s", "S", "P", "AML", 1, 5.0, "P", 1.5, "f", T0),
         ("f", "s", "S", "P", "Healthy", 1, 5.0, None, None, "f", T0),
     ]
-    _, rejected = intake.split_quarantine(spark.createDataFrame(data, CELLS))
+    rejected = intake.with_reason(spark.createDataFrame(data, CELLS)).where("reason is not null")
     assert rows(rejected, "probe_id", "reason") == [("a", "missing_value"), ("b", "negative_value"),
                                                     ("d", "bad_call"), ("e", "bad_p")]
     qc = [("P", 0.049), ("P", 0.05), ("A", 0.01), (None, 0.01), ("P", None)]

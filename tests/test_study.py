@@ -7,6 +7,7 @@ from cohortlab.operators import diffexpr as de
 from cohortlab.operators import normalize
 from cohortlab.operators.forest_tuning import best_cut, candidate_accuracy, leaf_shares
 from cohortlab.operators.similarity import similar_profiles
+from cohortlab.plans.model_jobs import score_with_stored, train_and_store
 
 
 def test_best_cut_is_the_lowest_impurity_of_all_cuts():
@@ -113,3 +114,17 @@ def test_similar_profiles_are_all_pairs_above_the_limit(spark):
                for r in similar_profiles(vecs, block_rows=block_rows).collect()}
         assert len(want) == 3 and got.keys() == want.keys()
         assert all(got[k][0] == want[k][0] and np.isclose(got[k][1], want[k][1]) for k in want)
+
+
+def test_stored_model_scores_samples_in_any_gene_order(spark, tmp_path):
+    """Made-up study: gene A is high in cases. The stored model gives the same score whatever order genes arrive in."""
+    rng = np.random.default_rng(12)
+    rows = [("AML" if s < 10 else "Healthy", g, f"s{s:02d}", s, float(rng.normal(8 + 4 * (g == "A") * (s < 10), 0.5)))
+            for s in range(20) for g in "DACB"]
+    matrix = spark.createDataFrame(rows, "cohort string, gene string, sample_id string, sample_ord long, value double")
+    train_and_store(matrix, str(tmp_path))
+    scores = {r.sample_id: r.probability for r in score_with_stored(matrix, str(tmp_path)).collect()}
+    assert all((scores[f"s{s:02d}"] >= 0.5) == (s < 10) for s in range(20))
+    asked = [("new", g, v) for _, g, s, _, v in sorted(rows, reverse=True) if s == "s03"] + [("new", "other", 1e6)]
+    again = score_with_stored(spark.createDataFrame(asked, "sample_id string, gene string, value double"), str(tmp_path)).first()
+    assert again.sample_id == "new" and np.isclose(again.probability, scores["s03"], rtol=1e-12)
