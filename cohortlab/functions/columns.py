@@ -77,3 +77,8 @@ def seeded_hash_sql(seed: int, key: str) -> str:
 def seeded_uniform(seed: int, key: Column) -> Column:
     """A reproducible draw in [0, 1) from the seeded hash."""
     return seeded_hash(seed, key).cast("double") / F.lit(float(2 ** 60))
+
+
+def source_file_name() -> Column:
+    """The name of the file that a row was read from, as it is on disk: the metadata column holds it URL-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

@@ -22,7 +22,7 @@ from cohortlab.plans.cohort_jobs import preparation
 from cohortlab.plans.model_jobs import (ForestRun, labelled_vectors, score_with_stored, split_forest, standardised_vectors,
                                         train_and_store)
 from cohortlab.session import materialize, scratch_path
-from cohortlab.sources.gene_sets import scan_gene_sets
+from cohortlab.sources.gene_sets import read_gmt, scan_gene_sets
 from cohortlab.sources.tables import read_table
 
 
@@ -165,3 +165,16 @@ def gene_set_enrichment_all_genes(spark: SparkSession, data_dir: str, n_perm: in
     out = (out_dir or scratch_path(spark, "enrichment")).rstrip("/")
     table.write.parquet(f"{out}/terms")
     return spark.read.parquet(f"{out}/terms")
+
+
+def over_represented_sets(spark: SparkSession, data_dir: str, library_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gene sets of a folder of library files that hold more of the study's marker genes than chance would give.
+
+    The folder has one file per library in GMT layout, named after it.
+    """
+    found = Markers(spark, data_dir)
+    sets = materialize(scan_gene_sets(read_gmt(spark, library_dir)))
+    table = en.over_represented(materialize(found.study.select("gene").distinct()), found.genes, sets)
+    out = (out_dir or scratch_path(spark, "over-represented")).rstrip("/")
+    table.write.parquet(f"{out}/terms")
+    return spark.read.parquet(f"{out}/terms")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.functions.columns import source_file_name
 from cohortlab.functions.sizing import broadcast_if_small
 from cohortlab.session import materialize
 
@@ -17,7 +18,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     on from its byte offset. A carriage return at the end of a line stays.
     """
     read = materialize(spark.read.option("lineSep", "\n").text(folder).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("offset"),
+        source_file_name().alias("file_name"), F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("id"), F.col("value").alias("line")))
     pieces = read.groupBy("file_name", "offset").agg(F.min("id").alias("first"))
     return read.join(broadcast_if_small(pieces), ["file_name", "offset"]).select(

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from cohortlab.functions.columns import source_file_name
 from cohortlab.session import materialize, scratch_path
 from cohortlab.sources.series_matrix import scan_series_matrix
 
@@ -94,7 +95,7 @@ def landing_lines(spark: SparkSession, landing_dir: str, pattern: str = "*series
         .load(landing_dir)
     )
     return files.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        source_file_name().alias("file_name"),
         F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "line"),
     ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
 
