@@ -10,7 +10,11 @@ documents before it is sent, so no place receives one row per copy.
 
 An anchor inside a very common passage has a different stretch in every
 document, as the text around the passage differs. Stretches of such anchors are
-split into their windows, each of which meets only its equals.
+split into their windows, which an operator's method compares like any others;
+each of them then meets only its equals.
+
+Hashes bring equal texts together but never decide alone: whatever counts as
+repeated has been compared symbol by symbol with the copy before it.
 """
 
 from __future__ import annotations
@@ -29,9 +33,12 @@ from cohortlab.session import materialize, ship_library
 
 # Anchors with more occurrences than this are split, which bounds the stretches that one place holds.
 GROUP_ROWS = 1 << 13
-# Values of ``lead`` for rows without a stretch: windows known to be repeated, and a window that meets its equals.
+# Values of ``lead`` for rows without an anchor: windows known to be repeated, and a window that meets its equals.
 REPEATED, SINGLE = -1, -2
-ROW = "key long, id long, start long, lead int, count int, stretch binary"
+# ``places`` holds the starts of a single window in its document, as 64-bit integers.
+ROW = "key long, id long, start long, lead int, count int, stretch binary, places binary"
+# Symbols that are compared at once.
+COMPARED = 1 << 21
 
 
 class Symbols:
@@ -52,6 +59,49 @@ class Symbols:
             return first, first + length
         return self.starts[first], self.ends[first + length - 1]
 
+    def _differ(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the symbols at ``a`` and ``b`` differ, one by one."""
+        if self.starts is None:
+            return self.data[a] != self.data[b]
+        size = self.ends[a] - self.starts[a]
+        differ = size != self.ends[b] - self.starts[b]
+        same = np.flatnonzero(~differ)
+        size = size[same]
+        unequal = self.data[ranges(self.starts[a[same]], size)] != self.data[ranges(self.starts[b[same]], size)]
+        differ[np.repeat(same, size)[unequal]] = True
+        return differ
+
+    def equal(self, a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Whether the runs of ``length`` symbols at ``a`` and ``b`` are equal.
+
+        Runs of one length that overlap in the same way on both sides share their comparisons.
+        """
+        out = np.zeros(len(a), bool)
+        order = np.lexsort((a, length, b - a))
+        for part in np.array_split(order, int(length.sum()) // COMPARED + 1):
+            if not len(part):
+                continue
+            x, y, size = a[part], b[part], length[part]
+            new = size.copy()
+            joined = (np.diff(y - x) == 0) & (np.diff(size) == 0)
+            new[1:][joined] = np.minimum(np.diff(x), size[1:])[joined]
+            skip = size - new
+            differ = self._differ(ranges(x + skip, new), ranges(y + skip, new))
+            total, end = np.concatenate([[0], np.cumsum(differ)]), np.cumsum(new)
+            out[part] = total[end] == total[end - size]
+        return out
+
+    def checked(self, label: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Labels of runs, equal only where ``label`` is equal and so is the text; they ascend with ``label``."""
+        order = np.argsort(label, kind="stable")
+        first, length = first[order], length[order]
+        equal = (label[order[1:]] == label[order[:-1]]) & (length[1:] == length[:-1])
+        pairs = np.flatnonzero(equal)
+        equal[pairs] = self.equal(first[pairs], first[pairs + 1], length[pairs])
+        out = np.zeros(len(order), np.int64)
+        out[order[1:]] = np.cumsum(~equal)
+        return out
+
 
 def later_copies(label: np.ndarray, ids: np.ndarray, starts: np.ndarray, across: bool):
     """(keep, repeated) per row of equal ``label``.
@@ -110,26 +160,24 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int, key
         return pa.RecordBatch.from_pydict({
             "key": mix(doc.astype(np.uint64) + start.astype(np.uint64)).view(np.int64), "id": doc, "start": start,
             "lead": np.full(len(doc), REPEATED, np.int32), "count": (end - start - window + 1).astype(np.int32),
-            "stretch": pa.array([b""] * len(doc), pa.binary())})
+            "stretch": pa.array([b""] * len(doc), pa.binary()), "places": pa.nulls(len(doc), pa.binary())})
 
     def singles(symbols, doc, start, at):
-        """One row per distinct window, keyed by all its symbols, with its places in the first document that has it.
-
-        Before the places stands the hash of one half, which tells windows apart whose keys are equal by chance.
-        """
-        half = mix(symbols.hashes(at, window // 2))
-        key = mix(half + symbols.hashes(at + window // 2, window - window // 2))
-        keep, repeated = later_copies(key, doc, start, by_words)
+        """One row per distinct window, keyed by all its symbols, with its places in the first document that has it."""
+        key = mix(symbols.hashes(at, window))
+        label = symbols.checked(key, at, np.full(len(at), window))
+        keep, repeated = later_copies(label, doc, start, by_words)
         kept = np.flatnonzero(keep)
-        kept = kept[np.lexsort((start[kept], key[kept]))]
-        new = np.flatnonzero(np.concatenate([[True], key[kept[1:]] != key[kept[:-1]]]))
+        kept = kept[np.lexsort((start[kept], label[kept]))]
+        new = np.flatnonzero(np.concatenate([[True], label[kept[1:]] != label[kept[:-1]]]))
         places, heads = np.diff(np.append(new, len(kept))), kept[new]
-        values = np.insert(start[kept], new, half[heads].view(np.int64))
-        ends = 8 * np.cumsum(places + 1)
+        ends = 8 * np.cumsum(places)
+        begin, end = symbols.byte_ranges(at[heads], np.full(len(heads), window))
         yield pa.RecordBatch.from_pydict({
             "key": key[heads].view(np.int64), "id": doc[heads], "start": start[heads],
             "lead": np.full(len(heads), SINGLE, np.int32), "count": places.astype(np.int32),
-            "stretch": _binary(values.view(np.uint8), ends - 8 * (places + 1), ends)})
+            "stretch": _binary(symbols.data, begin, end),
+            "places": _binary(start[kept].astype(np.int64).view(np.uint8), ends - 8 * places, ends)})
         if repeated.any():
             spans = _joined(doc[repeated], start[repeated], start[repeated] + window)
             yield known(spans["id"], spans["start"], spans["end"])
@@ -151,12 +199,12 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int, key
                 lead, length = anchor - first, count + window - 1
                 same = mix(symbols.hashes(first, length) ^ mix(key + lead.astype(np.uint64))) + count.astype(np.uint64)
                 doc, start = ids[first_row + row], first - symbols.offsets[row]
-                keep, repeated = later_copies(same, doc, start, by_words)
+                keep, repeated = later_copies(symbols.checked(same, first, length), doc, start, by_words)
                 begin, end = symbols.byte_ranges(first[keep], length[keep])
                 yield pa.RecordBatch.from_pydict({
                     "key": key[keep].view(np.int64), "id": doc[keep], "start": start[keep],
                     "lead": lead[keep].astype(np.int32), "count": count[keep].astype(np.int32),
-                    "stretch": _binary(symbols.data, begin, end)})
+                    "stretch": _binary(symbols.data, begin, end), "places": pa.nulls(int(keep.sum()), pa.binary())})
                 if repeated.any():
                     yield known(doc[repeated], start[repeated], (start + length)[repeated])
 
@@ -169,21 +217,23 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int, key
             _, group, size = np.unique(key, return_inverse=True, return_counts=True)
             rows = np.flatnonzero((lead == SINGLE) & (size[group] > 1))
             if len(rows):
-                _, offsets, data = next(_one_slice(table.column("stretch").take(pa.array(rows))))
-                values, heads = np.frombuffer(data.tobytes(), np.int64), offsets[:-1] // 8
-                label = mix(values[heads].view(np.uint64) + group[rows].astype(np.uint64))
+                picked = table.select(["stretch", "places"]).take(pa.array(rows))
+                symbols = Symbols(*_one_slice(picked.column("stretch")), by_words)
+                at = symbols.offsets[:-1]
+                label = symbols.checked(classes(symbols, at, group[rows]), at, np.full(len(at), window))
                 _, repeated = later_copies(label, doc[rows], start[rows], by_words)
-                places = count[rows][repeated].astype(np.int64)
-                found.append((np.repeat(doc[rows][repeated], places), values[ranges(heads[repeated] + 1, places)],
-                              np.ones(int(places.sum()), np.int64)))
+                offsets, places = _one_slice(picked.column("places"))
+                places, n = np.frombuffer(places.tobytes(), np.int64), count[rows][repeated].astype(np.int64)
+                found.append((np.repeat(doc[rows][repeated], n), places[ranges(offsets[:-1][repeated] // 8, n)],
+                              np.ones(int(n.sum()), np.int64)))
             rows = np.flatnonzero((lead >= 0) & (size[group] > 1))
             if len(rows):
-                _, offsets, data = next(_one_slice(table.column("stretch").take(pa.array(rows))))
                 group, doc, start, lead, count = (x[rows].astype(np.int64) for x in (group, doc, start, lead, count))
-                symbols = Symbols(offsets, data, by_words)
+                symbols = Symbols(*_one_slice(table.column("stretch").take(pa.array(rows))), by_words)
                 at = symbols.offsets[:-1]
                 same = mix(symbols.hashes(at, count + window - 1) + mix((group * 2 * window + lead).astype(np.uint64)))
-                keep, repeated = later_copies(same + count.astype(np.uint64), doc, start, by_words)
+                same = symbols.checked(same + count.astype(np.uint64), at, count + window - 1)
+                keep, repeated = later_copies(same, doc, start, by_words)
                 found.append((doc[repeated], start[repeated], count[repeated]))
                 alone = np.bincount(group[keep], minlength=int(group.max()) + 1) < 2
                 kept = np.flatnonzero(keep & ~alone[group])
@@ -191,6 +241,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int, key
                 of = np.repeat(kept, count[kept])
                 if len(of):
                     label = classes(symbols, at[of] + windows, group[of] * 2 * window + windows - lead[of] + window)
+                    label = symbols.checked(label, at[of] + windows, np.full(len(of), window))
                     _, repeated = later_copies(label, doc[of], start[of] + windows, by_words)
                     found.append((doc[of][repeated], (start[of] + windows)[repeated], np.ones(int(repeated.sum()), np.int64)))
             doc, start, count = (np.concatenate(x) for x in zip(*found))
@@ -205,11 +256,11 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int, key
 
 
 def _one_slice(column):
-    """All of ``column`` as one slice of bytes."""
+    """(offsets, bytes) of all of ``column``."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
-    yield 0, offsets - offsets[0], np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]
+    return offsets - offsets[0], np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]
 
 
 def _joined(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict[str, np.ndarray]:

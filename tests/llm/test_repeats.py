@@ -110,3 +110,19 @@ def test_document_delivered_twice_keeps_its_text(spark):
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_bytes(empty).collect() == [] == remove_repeated_passages(empty).collect()
+
+
+@pytest.mark.parametrize("by_words, text, window", [(False, b"abcabcabdabcabcabc", 4), (True, b"a b c  a b\nc a b d aa b c a b c a b c", 3)])
+def test_equal_hashes_are_checked_against_the_text(by_words, text, window):
+    """All windows get one and the same hash; only those with equal text may end up with equal labels."""
+    symbols = repeats.Symbols(np.array([0, len(text)]), np.frombuffer(text, np.uint8), by_words)
+    items = text.split() if by_words else text
+    at = np.arange(len(items) - window + 1)
+    texts = [tuple(items[i:i + window]) for i in at]
+    assert [bool(x) for x in symbols.equal(np.repeat(at, len(at)), np.tile(at, len(at)), np.full(len(at) ** 2, window))] == [
+        a == b for a in texts for b in texts]
+    label = symbols.checked(np.zeros(len(at), np.int64), at, np.full(len(at), window))
+    assert all(texts[i] == texts[j] for i in at for j in at if label[i] == label[j])
+    by_text = np.unique([hash(t) for t in texts], return_inverse=True)[1]
+    label = symbols.checked(by_text, at, np.full(len(at), window))
+    assert all((texts[i] == texts[j]) == (label[i] == label[j]) for i in at for j in at)
