@@ -20,6 +20,12 @@ from cohortlab.session import ship_library
 TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+# Rules of a style sheet, and selectors that name one element by its tag, class or id.
+STYLE_RULE = re.compile(r"([^{}]*)\{([^{}]*)\}")
+STYLE_COMMENT, OTHER_MEDIA = re.compile(r"/\*.*?\*/", re.S), re.compile(r"@[^{};]*(?:;|\{(?:[^{}]*\{[^{}]*\})*[^{}]*\})")
+SIMPLE_SELECTOR = re.compile(r"[\w-]*(?:[.#][\w-]+)?")
+# More columns than this can't be spanned.
+MOST_COLUMNS = 1000
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -44,16 +50,20 @@ ENDS_PARAGRAPH = ({"p"}, {"table", "td", "th", "caption", "button", "object"})
 
 
 class Node:
-    __slots__ = ("tag", "children", "hidden", "start")
+    __slots__ = ("tag", "children", "hidden", "start", "span", "names")
 
     def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.children, self.start = tag, [], 1
+        self.tag, self.children, self.start, self.span, self.names = tag, [], 1, 1, [tag]
         self.hidden = tag in UNSEEN
         if attributes:
             found = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)}
             self.hidden |= "hidden" in found or bool(HIDING_STYLE.search(found.get("style", "")))
             if tag == "ol" and found.get("start", "").isdecimal():
                 self.start = int(found["start"])
+            if tag in ("td", "th") and found.get("colspan", "").isdecimal():
+                self.span = min(max(int(found["colspan"]), 1), MOST_COLUMNS)
+            own = [f".{c}" for c in found.get("class", "").split()] + ([f"#{found['id']}"] if found.get("id") else [])
+            self.names += own + [tag + name for name in own]
 
 
 def _close(open_: list[Node], ends: set[str], limits: set[str]) -> None:
@@ -65,10 +75,19 @@ def _close(open_: list[Node], ends: set[str], limits: set[str]) -> None:
             return
 
 
+def _hidden_by(style: str) -> set[str]:
+    """Selectors that a style sheet hides: tags, classes and ids. Rules for print or other media are not read."""
+    rules = STYLE_RULE.findall(OTHER_MEDIA.sub("", STYLE_COMMENT.sub("", style)))
+    shown = {s: bool(HIDING_STYLE.search(body)) for names, body in rules if "display" in body or "visibility" in body
+             for s in map(str.strip, names.split(",")) if s and SIMPLE_SELECTOR.fullmatch(s)}
+    return {s for s, hidden in shown.items() if hidden}
+
+
 def parse(html: str) -> Node:
     """The element tree of a page; broken markup gives the tree its tags allow."""
     root = Node("html")
     open_, at = [root], 0
+    nodes, hiding = [], set()
     while match := TOKEN.search(html, at):
         if match.start() > at:
             open_[-1].children.append(html[at:match.start()])
@@ -86,14 +105,20 @@ def parse(html: str) -> Node:
             _close(open_, *IMPLIED_ENDS[name])
         node = Node(name, attributes)
         open_[-1].children.append(node)
+        nodes.append(node)
         if name in RAW:
             end = re.compile(f"</{name}[^>]*>?", re.I).search(html, at)
             node.children.append(html[at:end.start() if end else len(html)])
             at = end.end() if end else len(html)
+            if name == "style":
+                hiding |= _hidden_by(node.children[0])
         elif name not in VOID and not attributes.endswith("/"):
             open_.append(node)
     if at < len(html):
         open_[-1].children.append(html[at:])
+    if hiding:
+        for node in nodes:
+            node.hidden |= not hiding.isdisjoint(node.names)
     return root
 
 
@@ -146,17 +171,26 @@ class Flow:
         return self.lines
 
 
-def _laid_out(rows: list[list[list[str]]]) -> list[str]:
-    """Cells (lists of lines) in columns of equal width, two spaces apart."""
-    widths = [0] * max(map(len, rows), default=0)
-    for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], max(map(len, cell), default=0))
+def _laid_out(rows: list[list[tuple[int, list[str]]]]) -> list[str]:
+    """Cells (columns spanned, lines) in columns of equal width, two spaces apart."""
+    widths = [0] * max((sum(span for span, _ in row) for row in rows), default=0)
+    # Cells of one column set its width; a wider cell then widens the last column that it spans.
+    for single in (True, False):
+        for row in rows:
+            at = 0
+            for span, cell in row:
+                if (span == 1) == single:
+                    missing = max(map(len, cell), default=0) - sum(widths[at:at + span]) - 2 * (span - 1)
+                    widths[at + span - 1] += max(0, missing)
+                at += span
     out = []
     for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            line = "  ".join((cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths))
-            out.append(line.rstrip())
+        for k in range(max((len(cell) for _, cell in row), default=0)):
+            line, at = [], 0
+            for span, cell in row:
+                line.append((cell[k] if k < len(cell) else "").ljust(sum(widths[at:at + span]) + 2 * (span - 1)))
+                at += span
+            out.append("  ".join(line).rstrip())
     return out
 
 
@@ -205,9 +239,9 @@ def render(root: Node) -> str:
                 rows = tables[-1][1]
                 if not rows:
                     rows.append([])
-                rows[-1].append([])
+                rows[-1].append((node.span, []))
                 flow.block(1)
-                cells.append((flow, rows[-1][-1]))
+                cells.append((flow, rows[-1][-1][1]))
                 flow = Flow()
             steps.append((node, True))
             # White space between rows and cells is never shown, not even in preformatted text.

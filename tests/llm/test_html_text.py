@@ -17,6 +17,11 @@ CASES = [
     ("<table><td>a<tr><td>b</table>", "a\nb"),
     ("<table><li><td>a</td>b</table>", "- b\na"),
     ("<pre><table>\n<tr>\n<td>a</td>\n<td>b</td></tr>\n</table></pre>", "a  b"),
+    ("<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3</table>", "ab    c\n1  2  3"),
+    ("<table><tr><td colspan=2>a long head<td>c<tr><td>1<td>2<td>3<tr><td colspan=x>4</table>", "a long head  c\n1  2         3\n4"),
+    ("<style>.ad, #top {display:none} p.x{visibility: hidden} /* i{display:none} */ @media print { b {display:none} }</style>"
+     "<div class='big ad'>no</div><div id=top>no</div><p class=x>no</p><i class=x>yes</i> <b>yes</b>", "yes yes"),
+    ("<i class=a>late</i>x<style>.a{display:none}</style><style>.b{display:none} .b{display:block}</style><i class=b>y</i>", "xy"),
     ("</div></p>x</table>", "x"),
     ("", ""), ("<p>", ""), ("<!--", ""), ("<a href='", "<a href='"),
 ]
