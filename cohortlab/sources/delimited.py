@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import parse_double
@@ -29,17 +29,31 @@ def read_expression_csv(spark: SparkSession, path: str, cohort: str) -> DataFram
 
     The header is 'Gene Symbol' then sample ids; sample_ord is a sample's
     1-based position after the gene column. Every line gives rows, so a gene
-    listed twice gives rows for both lines. Unpivoting runs per line, in
-    parallel over the file's splits.
+    listed twice gives rows for both lines; fields that a line lacks are NULL
+    and fields beyond the header are left out. Lines are split against the one
+    stored header, so the plan is the same for any number of samples.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    samples = [c for c in raw.columns if c != GENE_HEADER]
-    ords = F.create_map(*[x for i, s in enumerate(samples) for x in (F.lit(s), F.lit(i + 1))])
-    long = raw.unpivot([GENE_HEADER], samples, "sample_id", "_text")
-    return long.select(
-        F.lit(cohort).alias("cohort"),
-        F.col(f"`{GENE_HEADER}`").alias("gene"),
-        "sample_id",
-        ords[F.col("sample_id")].cast("long").alias("sample_ord"),
-        parse_double(F.col("_text")).alias("value"),
-    )
+    lines = spark.read.text(path).where("value <> ''")
+    header = lines.where(F.col("value").rlike(f'^"?{GENE_HEADER}"?(,|$)')).first()
+    if header is None:
+        raise ValueError(f"no header that begins with '{GENE_HEADER}' in {path}")
+    names = csv_fields(F.lit(header["value"]))
+    cells = F.arrays_zip(F.slice(names, 2, F.size(names)).alias("sample_id"), F.slice("fields", 2, F.size(names) - 1).alias("text"))
+    return (lines.where(F.col("value") != header["value"]).select(csv_fields(F.col("value")).alias("fields"))
+            .select(F.nullif(F.get("fields", F.lit(0)), F.lit("")).alias("gene"), F.posexplode(cells).alias("place", "cell"))
+            .select(F.lit(cohort).alias("cohort"), "gene", F.col("cell.sample_id").alias("sample_id"),
+                    (F.col("place") + 1).cast("long").alias("sample_ord"), parse_double(F.col("cell.text")).alias("value")))
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of a comma-separated line; quotes inside quoted fields are doubled or follow a backslash."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"\\]|\\.|"")*+"|[^,]*+)'), F.lit(1))
+    plain = F.transform(quoted, lambda f: F.when(f.startswith('"'), F.regexp_replace(
+        F.regexp_replace(f, '^"|"$', ""), r'\\(.)|"(")', "$1$2")).otherwise(f))
+    return F.when(F.contains(line, F.lit('"')), plain).otherwise(F.split(line, ","))
+
+
+def csv_field(value: Column) -> Column:
+    """``value`` as one field of a comma-separated line, quoted where it has to be."""
+    text = F.coalesce(value.cast("string"), F.lit(""))
+    return F.when(text.rlike(r'[",\\\r\n]'), F.concat(F.lit('"'), F.regexp_replace(text, r'(["\\])', r"\\$1"), F.lit('"'))).otherwise(text)

@@ -4,41 +4,47 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
-GENE_HEADER = "Gene Symbol"
-
-
-def cohort_sample_order(matrix: DataFrame, cohort: str) -> list[str]:
-    """Sample ids of a cohort in (sample_ord, sample_id) order: the CSV header."""
-    rows = (
-        matrix.where(F.col("cohort") == F.lit(cohort))
-        .groupBy("sample_id").agg(F.min("sample_ord").alias("o"))
-        .orderBy("o", "sample_id").collect()
-    )
-    return [r["sample_id"] for r in rows]
-
+from cohortlab.functions.sizing import broadcast_if_small
+from cohortlab.session import materialize
+from cohortlab.sources.delimited import GENE_HEADER, csv_field
 
 def write_matrix_csv(matrix: DataFrame, out_dir: str, cohort: str) -> str:
     """Write one cohort as a wide CSV: 'Gene Symbol', then samples; genes ascending.
 
-    The folder holds one file at every size, so its last step is one task
-    that sorts (and spills) the pivoted genes.
+    A gene's line is built from its cells in the order of the samples, so a
+    cohort may have any number of them; a cell that is missing stays empty, and
+    of a cell given twice the smaller value is written. The folder holds one
+    file at every size, so its last step is one task that sorts (and spills)
+    the finished lines.
     """
-    ids = cohort_sample_order(matrix, cohort)
-    rows = matrix.where(F.col("cohort") == F.lit(cohort))
-    wide = rows.groupBy("gene").pivot("sample_id", ids).agg(F.first("value"))
+    cells = matrix.where(F.col("cohort") == F.lit(cohort))
+    samples = cells.groupBy("sample_id").agg(F.min("sample_ord").alias("sample_ord"))
+    # One row per sample of the cohort, numbered in one task.
+    places = materialize(samples.withColumn("place", F.row_number().over(Window.orderBy("sample_ord", "sample_id"))))
+    n = places.count()
+    header = places.agg(F.concat_ws(",", F.lit(GENE_HEADER), F.transform(
+        F.array_sort(F.collect_list(F.struct("place", "sample_id"))), lambda s: csv_field(s["sample_id"]))).alias("line"))
+
+    def before(i):
+        return F.coalesce(F.get("cells", i - 1)["place"], F.lit(0))
+
+    lines = (cells.join(broadcast_if_small(places.select("sample_id", "place"), bound=n), "sample_id")
+             .groupBy("gene").agg(F.array_sort(F.collect_list(F.struct("place", "value"))).alias("cells"))
+             .withColumn("cells", F.filter("cells", lambda c, i: c["place"] != before(i)))
+             .select(F.lit(1).alias("part"), "gene", F.concat(
+                 csv_field(F.col("gene")),
+                 F.array_join(F.transform("cells", lambda c, i: F.concat(
+                     F.repeat(F.lit(","), c["place"] - before(i)), F.coalesce(c["value"].cast("string"), F.lit("")))), ""),
+                 F.repeat(F.lit(","), n - F.element_at("cells", -1)["place"])).alias("line")))
     path = f"{out_dir.rstrip('/')}/{cohort}"
-    (
-        wide.select(F.col("gene").alias(GENE_HEADER), *[F.col(f"`{s}`") for s in ids])
-        .repartition(1)
-        .sortWithinPartitions(GENE_HEADER)
-        .write.mode("overwrite")
-        .option("header", "true").option("emptyValue", "")
-        .csv(path)
-    )
+    # The lines are finished: a separator that they can't hold keeps the writer from quoting them.
+    (header.select(F.lit(0).alias("part"), F.lit(None).cast("string").alias("gene"), "line").unionByName(lines)
+     .repartition(1).sortWithinPartitions("part", "gene").select("line")
+     .write.mode("overwrite").option("sep", "\u0001").option("quote", "").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
     return path
 
 
