@@ -40,7 +40,9 @@ def read_expression_csv(spark: SparkSession, path: str, cohort: str) -> DataFram
     names = csv_fields(F.lit(header["value"]))
     cells = F.arrays_zip(F.slice(names, 2, F.size(names)).alias("sample_id"), F.slice("fields", 2, F.size(names) - 1).alias("text"))
     return (lines.where(F.col("value") != header["value"]).select(csv_fields(F.col("value")).alias("fields"))
-            .select(F.nullif(F.get("fields", F.lit(0)), F.lit("")).alias("gene"), F.posexplode(cells).alias("place", "cell"))
+            # The gene is read first, so that the rows of a line don't each carry the whole line.
+            .select(F.nullif(F.get("fields", F.lit(0)), F.lit("")).alias("gene"), cells.alias("cells"))
+            .select("gene", F.posexplode("cells").alias("place", "cell"))
             .select(F.lit(cohort).alias("cohort"), "gene", F.col("cell.sample_id").alias("sample_id"),
                     (F.col("place") + 1).cast("long").alias("sample_ord"), parse_double(F.col("cell.text")).alias("value")))
 

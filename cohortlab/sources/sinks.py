@@ -26,19 +26,19 @@ def write_matrix_csv(matrix: DataFrame, out_dir: str, cohort: str) -> str:
     places = materialize(samples.withColumn("place", F.row_number().over(Window.orderBy("sample_ord", "sample_id"))))
     n = places.count()
     header = places.agg(F.concat_ws(",", F.lit(GENE_HEADER), F.transform(
-        F.array_sort(F.collect_list(F.struct("place", "sample_id"))), lambda s: csv_field(s["sample_id"]))).alias("line"))
-
-    def before(i):
-        return F.coalesce(F.get("cells", i - 1)["place"], F.lit(0))
-
-    lines = (cells.join(broadcast_if_small(places.select("sample_id", "place"), bound=n), "sample_id")
-             .groupBy("gene").agg(F.array_sort(F.collect_list(F.struct("place", "value"))).alias("cells"))
-             .withColumn("cells", F.filter("cells", lambda c, i: c["place"] != before(i)))
-             .select(F.lit(1).alias("part"), "gene", F.concat(
-                 csv_field(F.col("gene")),
-                 F.array_join(F.transform("cells", lambda c, i: F.concat(
-                     F.repeat(F.lit(","), c["place"] - before(i)), F.coalesce(c["value"].cast("string"), F.lit("")))), ""),
-                 F.repeat(F.lit(","), n - F.element_at("cells", -1)["place"])).alias("line")))
+        F.sort_array(F.collect_list(F.struct("place", "sample_id"))), lambda s: csv_field(s["sample_id"]))).alias("line"))
+
+    # Every cell brings the commas since the one before it. The grouping reuses the window's partitions.
+    by_place = Window.partitionBy("gene").orderBy("place", "value")
+    before = F.coalesce(F.lag("place").over(by_place), F.lit(0))
+    pieces = (cells.join(broadcast_if_small(places.select("sample_id", "place"), bound=n), "sample_id")
+              .select("gene", "place", "value", (F.col("place") - before).alias("gap")).where("gap > 0")
+              .select("gene", "place", F.concat(F.repeat(F.lit(","), F.col("gap")), F.coalesce(
+                  F.col("value").cast("string"), F.lit(""))).alias("piece")))
+    lines = pieces.groupBy("gene").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("place", "piece"))), lambda c: c["piece"]), "").alias("cells"),
+        F.max("place").alias("last")).select(F.lit(1).alias("part"), "gene", F.concat(
+            csv_field(F.col("gene")), "cells", F.repeat(F.lit(","), n - F.col("last"))).alias("line"))
     path = f"{out_dir.rstrip('/')}/{cohort}"
     # The lines are finished: a separator that they can't hold keeps the writer from quoting them.
     (header.select(F.lit(0).alias("part"), F.lit(None).cast("string").alias("gene"), "line").unionByName(lines)
