@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import diffexpr as de
 from cohortlab.operators import enrichment as en
-from cohortlab.operators import intake, metrics, normalize, sampling
+from cohortlab.operators import impute, intake, metrics, normalize, sampling
 from cohortlab.operators import matrix as mx
 from cohortlab.operators.impute import knn_impute
 from cohortlab.operators.profile import equal_width_histogram
@@ -293,3 +293,24 @@ def test_enrichment_significance_matches_brute_force(spark):
         r = got[term]
         assert r["nes"] == pytest.approx(v) and r["p_nominal"] == pytest.approx(p_nom)
         assert r["fdr_q"] == pytest.approx(fdr) and r["fwer_p"] == pytest.approx(fwer)
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-30, 1e145])
+def test_nearest_donors_are_found_without_measuring_every_pair(monkeypatch, scale):
+    """Values are drawn for the test; some genes are equal, and some lack half of the samples."""
+    rng = np.random.default_rng(5)
+    x = (rng.uniform(3, 13, (400, 1)) + rng.normal(size=(400, 60))) * scale
+    x[rng.random(x.shape) < 0.05] = np.nan
+    x[::40, :30] = np.nan
+    x[10:14] = x[9]
+    genes = np.array([f"G{i:03d}" for i in range(400)])
+    ss, n = impute._differences(x, x)
+    sums = {"genes": genes, "donors": genes, "ss": ss.tobytes(), "n": n.tobytes()}
+    measured, plain = [], impute._differences
+    monkeypatch.setattr(impute, "_differences", lambda a, b: measured.append(len(a) * len(b)) or plain(a, b))
+
+    def rows(found):
+        return sorted(zip(*(np.concatenate(c).tolist() for c in zip(*found))))
+
+    assert rows(impute._from_values(genes, x, 60, genes, x, 60.0, 3)) == rows(impute._from_sums(sums, genes, x, genes, x, 60.0, 3))
+    assert scale > 1e140 or sum(measured) < 400 * 400 / 4
