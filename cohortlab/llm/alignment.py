@@ -113,6 +113,14 @@ def code_type(n_a: int, n_b: int) -> str:
     return "<u4" if n_a * n_b <= 1 << 32 else "<u8"
 
 
+def count_links(links: list[bytes], copies: np.ndarray, kind: str):
+    """(codes, how often they occur) of texts with equally many copies, which only need their links sorted."""
+    for times in np.unique(copies).tolist():
+        found = b"".join(links[i] for i in np.flatnonzero(copies == times).tolist())
+        codes, n = np.unique(np.frombuffer(found, kind), return_counts=True)
+        yield codes, n * times
+
+
 def _aligner(shared: Broadcast) -> Aligner:
     return kept(("aligner", *map(hash, shared.value)), lambda: Aligner(*shared.value))
 
@@ -163,12 +171,8 @@ def align_tokens(docs: DataFrame, ranks_path: str, model_path: str, id_col: str
 
     def count(batches):
         for batch in batches:
-            links = [np.frombuffer(x, kind) for x in batch.column("links").to_pylist()]
-            codes, of = np.unique(np.concatenate([np.zeros(0, kind), *links]), return_inverse=True)
-            weight = np.repeat(batch.column("copies").to_numpy(), list(map(len, links)))
-            total = np.zeros(len(codes), np.int64)
-            np.add.at(total, of, weight)
-            yield pa.RecordBatch.from_pydict({"code": codes.astype(np.int64), "n": total})
+            for codes, total in count_links(batch.column("links").to_pylist(), batch.column("copies").to_numpy(), kind):
+                yield pa.RecordBatch.from_pydict({"code": codes.astype(np.int64), "n": total})
 
     # Of two linked tokens one ends with the other, so there are at most as many pairs as tokens have endings.
     pairs = materialize(aligned.select("copies", "links").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))

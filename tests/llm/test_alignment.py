@@ -3,6 +3,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -76,3 +77,13 @@ def test_long_texts_and_slices(monkeypatch):
     whole = aligner.align(texts).to_pylist()
     monkeypatch.setattr(alignment, "LIBRARY_CHARS", 0)
     assert [aligner.align([t]).to_pylist()[0] for t in texts] == whole and whole[2]["n_a"] > 0
+
+
+def test_links_are_counted_with_the_copies_of_their_text():
+    links = [np.array(x, "<u4").tobytes() for x in ([5, 7, 5], [], [7, 9], [5])]
+    counted = list(alignment.count_links(links, np.array([1, 4, 3, 1]), "<u4"))
+    total = Counter()
+    for codes, n in counted:
+        total.update(dict(zip(codes.tolist(), n.tolist())))
+    assert total == {5: 3, 7: 4, 9: 3}
+    assert len(counted) == 3
