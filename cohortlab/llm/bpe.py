@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ from cohortlab.session import ship_library
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 18
 OVERLAP_CHARS = 1 << 12
-# A worker's cache of encoded pre-tokens holds about this many bytes; longer ones are merged anew each time.
+# A worker's cache of encoded pre-tokens holds about this many bytes; longer ones are merged anew each time. Half of it
+# holds the pre-tokens in use, the other half those of the time before, so that common ones are never lost.
 CACHE_BYTES, ENTRY_BYTES = 1 << 26, 200
 LONG_PIECE_BYTES = 256
 # A boundary this close to the end of a chunk may depend on characters beyond it.
@@ -91,15 +93,22 @@ class Encoder(dict):
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         super().__init__()
-        self.size = 0
+        self.size, self.older = 0, {}
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.tokens = pa.array(tokens, pa.binary())
         self.split = regex.compile(pattern)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(merge(piece.encode(), self.ranks), "<u4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            tokens = merge(piece.encode(), self.ranks)
+            ids = struct.pack(f"<{len(tokens)}I", *tokens)
         if len(piece) <= LONG_PIECE_BYTES:
-            if self.size > CACHE_BYTES:
+            if self.size > CACHE_BYTES // 2:
+                self.older = dict(self)
                 self.clear()
                 self.size = 0
             self[piece] = ids
@@ -109,8 +118,13 @@ class Encoder(dict):
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.split.findall(text)))
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    def decode(self, encoded: list[bytes]) -> pa.Array:
+        """The bytes of each encoded text: the tokens of all are looked up at once and lie one behind the other."""
+        found = self.tokens.take(pa.array(np.frombuffer(b"".join(encoded), "<u4")))
+        _, offsets, data = found.buffers()
+        texts = np.cumsum([0, *map(len, encoded)]) // 4
+        starts = np.frombuffer(offsets, np.int32)[texts] if len(found) else np.zeros(len(texts), np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(encoded), [None, pa.py_buffer(starts), data or pa.py_buffer(b"")])
 
     def boundaries(self, text: str, start: int, stop: int) -> list[int]:
         """Pre-token boundaries in [start, stop] when matching begins at the start of ``text``."""
@@ -143,7 +157,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
         for batch in batches:
             ids = [encoder.encode(t) for t in batch.column("text").to_pylist()]
             yield (batch.drop_columns(["text"]).append_column("ids", pa.array(ids, pa.binary()))
-                   .append_column("decoded", pa.array([encoder.decode(x) for x in ids], pa.binary())))
+                   .append_column("decoded", encoder.decode(ids)))
 
     def cut(batches):
         for batch in batches:

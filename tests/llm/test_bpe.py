@@ -5,6 +5,7 @@ import random
 import numpy as np
 import tiktoken
 
+from cohortlab.llm import bpe
 from cohortlab.llm.bpe import SPLIT_PATTERN, encode_texts
 from tests.llm.samples import random_words
 
@@ -33,3 +34,17 @@ def test_same_ids_as_the_library_and_exact_round_trip(spark):
         ids = np.frombuffer(row.ids, "<u4").tolist()
         assert ids == expected.encode_ordinary(text)
         assert (row.n_tokens, bytes(row.decoded)) == (len(ids), text.encode())
+
+
+def test_common_pieces_outlast_many_rare_ones(monkeypatch):
+    """Made-up words: one comes back again and again among others that fill the cache many times."""
+    ranks = {bytes([i]): i for i in range(256)}
+    merged, plain = [], bpe.merge
+    monkeypatch.setattr(bpe, "CACHE_BYTES", 20_000)
+    monkeypatch.setattr(bpe, "merge", lambda piece, r: merged.append(piece) or plain(piece, r))
+    encoder = bpe.Encoder(ranks, SPLIT_PATTERN)
+    texts = [f"common{i}" for i in range(1000)]
+    encoded = [encoder.encode(t) for t in texts] + [b""]
+    assert merged.count(b"common") == 1
+    assert encoder.decode(encoded).to_pylist() == [t.encode() for t in texts] + [b""]
+    assert encoder.decode([b"", b""]).to_pylist() == [b"", b""] and encoder.decode([]).to_pylist() == []
