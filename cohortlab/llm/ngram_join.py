@@ -1,7 +1,8 @@
 """Exact similarity join of documents on their word n-grams, up to connected groups.
 
 Two documents are linked when the Jaccard similarity of their sets of
-five-word shingles is at least 0.75. Documents with equal sets form one class.
+five-word shingles is at least 0.75. Documents with equal sets form one class,
+for which one of them stands in: copies are neither counted nor compared again.
 A pair of linked classes must share one of the rarest quarter of each set's
 shingles (prefix filter). A shingle that occurs once can't be shared, so a class
 with enough of those is done: only texts that are mostly found elsewhere go on.
@@ -51,6 +52,11 @@ def _new_sets(batch: pa.RecordBatch):
             yield found, print_
 
 
+def _standing_in(batch: pa.RecordBatch, chosen: np.ndarray) -> pa.RecordBatch:
+    """The rows (text, id) whose id is among the ``chosen``; a few others pass by chance."""
+    return batch.filter(pa.array(key_filter.passes(chosen, batch.column(1).to_numpy())))
+
+
 def _prefixes(batches, cells: np.ndarray):
     """Rows (key, class) for the shuffle, and links (leader, class) already found in the batch."""
     for batch in batches:
@@ -144,16 +150,18 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                               "class": pa.array([r[1] for r in rows], pa.int64())})
 
     members = materialize(texts.mapInArrow(measure, "id long, n long, class long"))
-    total = members.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    cells = frequency.count(texts.select("text"), lambda batch: (found for found, _ in _new_sets(batch)), total)
-    rows = texts.select("text").mapInArrow(lambda b: _prefixes(b, cells.value), "key long, class long, link boolean")
+    classes = materialize(members.where("n > 0").groupBy("class").agg(F.first("n").alias("n"), F.min("id").alias("id")))
+    total = classes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    first_ids = key_filter.build(classes, "id")
+    cells = frequency.count(texts, lambda batch: (found for found, _ in _new_sets(_standing_in(batch, first_ids.value))), total)
+    rows = texts.mapInArrow(lambda batches: _prefixes((_standing_in(b, first_ids.value) for b in batches), cells.value),
+                            "key long, class long, link boolean")
     # Links found in a batch keep their leader; each is a window of its own.
     leader = F.min("class").over(Window.partitionBy("key", F.when(F.col("link"), F.col("class"))))
     candidates = rows.select("class", F.when(F.col("link"), F.col("key")).otherwise(leader).alias("leader")).where("class <> leader")
     groups = connected_components(candidates.select(F.col("leader").alias("a"), F.col("class").alias("b")))
 
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(4 / 3)) + 1e-9).cast("int")
-    classes = members.where("n > 0").groupBy("class").agg(F.first("n").alias("n"))
     placed = materialize(classes.join(groups.withColumnRenamed("node", "class"), "class").withColumn("band", band))
     largest = (placed.groupBy("component", "band").agg(F.greatest(F.count("*") / tile_classes, F.sum("n") / TILE_SHINGLES).alias("load"))
                .groupBy("component").agg(F.ceil(F.max("load")).cast("int").alias("blocks")))
@@ -165,16 +173,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "struct(t as tile, least(block, o) as r, greatest(block, o) as c, "
         "if(block = o, 0, if(block < o, 1, 2)) as side))))"))
     tiles = placed.select("component", pairs.alias("t"), "class", "n").select("component", "t.*", "class", "n")
-    wanted = key_filter.build(placed, "class")
+    wanted = key_filter.build(placed, "id")
 
     def arrays(batches):
         for batch in batches:
-            kept = [(print_, found.tobytes()) for found, print_ in _new_sets(batch)
-                    if key_filter.passes(wanted.value, np.array([print_]))[0]]
+            kept = [(print_, found.tobytes()) for found, print_ in _new_sets(_standing_in(batch, wanted.value))]
             yield pa.RecordBatch.from_pydict({"class": pa.array([k[0] for k in kept], pa.int64()),
                                               "shingles": pa.array([k[1] for k in kept], pa.binary())})
 
-    links = materialize(texts.select("text").mapInArrow(arrays, "class long, shingles binary").join(tiles, "class")
+    links = materialize(texts.mapInArrow(arrays, "class long, shingles binary").join(tiles, "class")
                         .groupBy("component", "tile", "r", "c").applyInArrow(_links, "a long, b long"))
     linked = connected_components(links)
     named = members.join(linked, members["class"] == linked["node"], "left").select(

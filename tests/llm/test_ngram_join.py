@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from cohortlab.llm import frequency
 from cohortlab.llm.graph import connected_components
 from cohortlab.llm.ngram_join import drop_copies, similar_groups
 from tests.llm.samples import WORD, random_words
@@ -56,6 +57,24 @@ def test_groups_match_brute_force(spark, tile):
     assert got == expected(rows)
 
 
+def test_copies_are_counted_once(spark, monkeypatch):
+    """Made-up copies in many partitions: one of each text stands in for all, so its shingles still occur once."""
+    rng = random.Random(3)
+    texts = [" ".join(random_words(rng, 60)) for _ in range(3)]
+    docs = spark.createDataFrame([(i, texts[i % 3]) for i in range(60)], "doc_id long, text string").repartition(6)
+    tables, count = [], frequency.count
+
+    def counted(rows, keys_of, total):
+        tables.append((total, count(rows, keys_of, total)))
+        return tables[-1][1]
+
+    monkeypatch.setattr(frequency, "count", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs).collect()}
+    assert got == {i: (56, i % 3) for i in range(60)}
+    assert [total for total, _ in tables] == [3 * 56]
+    assert not tables[0][1].value.any()
+
+
 def test_no_documents(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
