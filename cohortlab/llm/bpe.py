@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import heapq
 import struct
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ OVERLAP_CHARS = 1 << 12
 # holds the pre-tokens in use, the other half those of the time before, so that common ones are never lost.
 CACHE_BYTES, ENTRY_BYTES = 1 << 26, 200
 LONG_PIECE_BYTES = 256
+# Texts that are encoded and decoded together; a whole batch of them, its ids and its bytes would take several times the memory.
+TEXTS_AT_ONCE = 512
 # A boundary this close to the end of a chunk may depend on characters beyond it.
 LOOKAHEAD_CHARS = 4
 
@@ -131,6 +134,13 @@ class Encoder(dict):
         return [m.start() for m in self.split.finditer(text) if start <= m.start() <= stop]
 
 
+def few_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``TEXTS_AT_ONCE``."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def _encoder(shared: Broadcast, pattern: str) -> Encoder:
     """One encoder per Python worker, so that later tasks find its pieces."""
     return kept(("encoder", hash(tuple(shared.value)), pattern), lambda: Encoder(read_ranks(shared.value), pattern))
@@ -154,7 +164,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     def encode(batches):
         """Encode texts, and decode the ids at once: a second worker would need a vocabulary of its own."""
         encoder = _encoder(shared, pattern)
-        for batch in batches:
+        for batch in few_texts(batches):
             ids = [encoder.encode(t) for t in batch.column("text").to_pylist()]
             yield (batch.drop_columns(["text"]).append_column("ids", pa.array(ids, pa.binary()))
                    .append_column("decoded", encoder.decode(ids)))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.llm import frequency, key_filter
+from cohortlab.llm import frequency, key_filter, workers
 from cohortlab.llm.arrays import LOWER, mix, shingles, text_slices, word_hashes, words
 from cohortlab.llm.graph import connected_components
 from cohortlab.session import materialize, ship_library
@@ -144,6 +144,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col(text_col).cast("string").alias("text"), F.col(id_col).cast("long").alias("id"))
 
     def measure(batches):
+        workers.clear()
         for batch in batches:
             rows = [(len(found), print_) for _, found, print_ in _document_sets(batch.column(0))]
             yield pa.RecordBatch.from_pydict({"id": batch.column(1), "n": pa.array([r[0] for r in rows], pa.int64()),

@@ -16,6 +16,11 @@ _kept: dict[Hashable, object] = {}
 def kept(key: Hashable, build: Callable[[], T]) -> T:
     """The object built for ``key``; it takes the place of any other."""
     if key not in _kept:
-        _kept.clear()
+        clear()
         _kept[key] = build()
     return _kept[key]
+
+
+def clear() -> None:
+    """Drop what an earlier operator left, for one that needs the memory and keeps nothing itself."""
+    _kept.clear()

@@ -3,6 +3,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
 from cohortlab.llm import bpe
@@ -36,6 +37,13 @@ def test_same_ids_as_the_library_and_exact_round_trip(spark):
         assert (row.n_tokens, bytes(row.decoded)) == (len(ids), text.encode())
 
 
+def test_large_batches_are_encoded_in_parts():
+    batch = pa.RecordBatch.from_pydict({"id": list(range(1300)), "text": [f"text {i}" for i in range(1300)]})
+    parts = list(bpe.few_texts([batch, batch.slice(0, 0), batch.slice(1299)]))
+    assert [len(p) for p in parts] == [512, 512, 276, 1]
+    assert pa.Table.from_batches(parts).to_pylist() == batch.to_pylist() + batch.slice(1299).to_pylist()
+
+
 def test_common_pieces_outlast_many_rare_ones(monkeypatch):
     """Made-up words: one comes back again and again among others that fill the cache many times."""
     ranks = {bytes([i]): i for i in range(256)}
