@@ -51,12 +51,23 @@ def expected():
 
 
 @pytest.fixture(scope="module")
-def matrix(spark):
+def tables(spark):
     values = spark.createDataFrame(deliveries(), VALUES).repartition(4)
     annotation = spark.createDataFrame([(p, s, "", "", "") for p, s in ANNOTATION.items()],
                                        "probe_id string, gene_symbols string, gene_title string, chromosome string, sequence_type string")
     id_map = spark.createDataFrame([(e, s, "", 1) for e, s in SYMBOLS.items()], "ensembl_id string, symbol string, biotype string, release int")
-    return mx.collapse_duplicates(values, annotation, id_map).cache()
+    return values, annotation, id_map
+
+
+@pytest.fixture(scope="module")
+def matrix(tables):
+    return mx.collapse_duplicates(*tables).cache()
+
+
+def test_cells_are_shuffled_once_for_their_means(tables):
+    means = mx.gene_cells(*tables).groupBy("cohort", "sample_id", "gene").avg("value")
+    assert means._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(sample_id") == 1
+    assert means._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
 def as_cells(df, cohort="cohort"):
