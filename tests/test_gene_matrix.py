@@ -8,6 +8,7 @@ from statistics import mean
 import pytest
 
 from cohortlab.operators import matrix as mx
+from cohortlab.operators.vectors import sample_vectors
 
 VALUES = ("probe_id string, sample_id string, series_id string, platform_id string, cohort string, sample_ord bigint, "
           "value double, abs_call string, detection_p double, source_file string, loaded_at timestamp")
@@ -70,6 +71,23 @@ def test_cells_are_shuffled_once_for_their_means(tables):
     assert means._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
+def hash_shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_sample_vectors_need_every_gene_once_and_one_shuffle(spark):
+    def vectors(*genes):
+        cells = [("AML", g, "s1", 1, float(i)) for i, g in enumerate(genes)] + [("Healthy", g, "s2", 1, None) for g in "Bab"]
+        return sample_vectors(spark.createDataFrame(cells, "cohort string, gene string, sample_id string, sample_ord bigint, value double"))
+
+    good = vectors("b", "B", "a")
+    assert hash_shuffles(good) == 1
+    assert {r.sample_id: (r.label, r.features) for r in good.collect()} == {"s1": (1, [1.0, 2.0, 0.0]), "s2": (0, [None] * 3)}
+    for genes in ("ab", "abb", "abBB"):
+        with pytest.raises(Exception, match="sample without the full gene set"):
+            vectors(*genes).collect()
+
+
 def as_cells(df, cohort="cohort"):
     return {(r[cohort], r.gene, r.sample_id): (r.sample_ord, r.value) for r in df.collect()}
 
