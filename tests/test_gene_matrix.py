@@ -75,6 +75,10 @@ def hash_shuffles(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def test_measured_cells_enter_the_matrix_without_a_shuffle(tables):
+    assert hash_shuffles(mx.collapse_duplicates(*tables).where("value IS NOT NULL")) == 0
+
+
 def test_sample_vectors_need_every_gene_once_and_one_shuffle(spark):
     def vectors(*genes):
         cells = [("AML", g, "s1", 1, float(i)) for i, g in enumerate(genes)] + [("Healthy", g, "s2", 1, None) for g in "Bab"]
