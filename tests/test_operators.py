@@ -186,6 +186,18 @@ def test_bh_size_factors_and_significance(spark):
     assert [r["gene"] for r in de.significant_genes(adj).collect()] == ["c"]
 
 
+def test_size_factors_take_the_middle_of_sorted_ratios(spark):
+    rng = np.random.default_rng(5)
+    for n_genes in (6, 7):
+        k = rng.integers(1, 50, (n_genes, 4))
+        counts = spark.createDataFrame([(f"g{g}", f"s{s}", int(k[g, s])) for g in range(n_genes) for s in range(4)],
+                                       "gene string, sample_id string, count long")
+        factors = de.size_factors(counts)
+        assert "percentile(" not in factors._jdf.queryExecution().optimizedPlan().toString()
+        want = np.exp(np.median(np.log(k) - np.log(k).mean(axis=1, keepdims=True), axis=0))
+        assert [r.size_factor for r in factors.orderBy("sample_id").collect()] == pytest.approx(list(want))
+
+
 def test_nb_fit_recovers_planted_fold_change(spark):
     rng = np.random.default_rng(11)
     data = []
